@@ -44,6 +44,8 @@ def notification_stream_load(
             F.lit(checkpoint).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"), "*"
         )
         append_report(report, report_table, report_location)
+        target.refresh(spark)
+        spark.catalog.refreshTable(report_table)
 
     writer = notifications.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     if available_now:
