@@ -7,30 +7,57 @@ import weakref
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-_EXACT: "weakref.WeakKeyDictionary[SparkSession, SparkSession]" = weakref.WeakKeyDictionary()
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_SIBLINGS: "weakref.WeakKeyDictionary[SparkSession, dict[str, SparkSession]]" = weakref.WeakKeyDictionary()
 
-def exact_names(spark: SparkSession) -> SparkSession:
-    """A session sharing ``spark``'s context, catalog and settings, matching column names by case.
 
-    Trip files are matched to the target by exact column name: a file whose column is spelt
-    ``vendorid`` does not supply ``VendorID``.  Spark matches Parquet columns without regard to
-    case unless ``spark.sql.caseSensitive`` is set, and flipping that on the caller's session
-    would leak into their other work (and into concurrent streams), so loads read through a
-    sibling session instead.  Tables are shared between the two; temporary views are not.
+def sibling_session(spark: SparkSession, purpose: str, settings: dict[str, str]) -> SparkSession:
+    """A session sharing ``spark``'s context, catalog and settings, with ``settings`` on top.
+
+    Used where a load needs a setting that must not leak into the caller's other work (or into
+    streams running beside it).  The caller's current settings are copied on every call, so
+    later changes to them carry over.  Tables are shared; temporary views are not.
     """
-    clone = _EXACT.get(spark)
+    family = _SIBLINGS.setdefault(spark, {})
+    clone = family.get(purpose)
     if clone is None:
         clone = spark.newSession()
-        _EXACT[spark] = clone
+        family[purpose] = clone
     for key, value in spark.conf.getAll.items():
         settable = clone.conf.isModifiable(key) if key.startswith("spark.") else True
         if settable and clone.conf.get(key, None) != value:
             clone.conf.set(key, value)
-    clone.conf.set("spark.sql.caseSensitive", "true")
+    for key, value in settings.items():
+        clone.conf.set(key, value)
     return clone
 
 
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A sibling session in which column names match case-sensitively.
+
+    Trip files are matched to the target by exact column name: a file whose column is spelt
+    ``vendorid`` does not supply ``VendorID``.  Spark matches Parquet columns without regard to
+    case unless ``spark.sql.caseSensitive`` is set, and flipping that on the caller's session
+    would leak into their other work, so loads read through a sibling session instead.  It
+    also lists the files it is handed with ``listing_parallelism`` tasks.
+    """
+    settings = {"spark.sql.caseSensitive": "true", LISTING_TASKS: str(listing_parallelism(spark))}
+    return sibling_session(spark, "exact", settings)
+
+
+def listing_parallelism(spark: SparkSession, tasks: int | None = None) -> int:
+    """Tasks for listing a landing tree: ``tasks``, else the cluster's parallelism up to 1024.
+
+    Spark's file stream source lists its folder with as many tasks as
+    ``spark.sql.sources.parallelPartitionDiscovery.parallelism`` allows (10000 by default),
+    however few folders there are, and pays that on every trigger.
+    """
+    if tasks:
+        return int(tasks)
+    return max(1, min(spark.sparkContext.defaultParallelism, 1024))
+
+
 def plain_local_files(spark: SparkSession) -> None:
     """Read ``file:`` paths in this session as plain files, without Hadoop's checksum side files.
 
