@@ -10,7 +10,9 @@ only its own loads.  Physically the work is batched:
 2. The loadable objects are read together with the target schema and appended in a single job:
    one scan per group of objects sharing a copy count (and, under a declared schema, a set of
    present columns), each copy count applied with ``explode``, all unioned into one write.  There
-   is no shuffle and no join: every file is read once however often it is loaded.
+   is no join, and no shuffle except for much-repeated objects (``HOT_COPIES``), whose rows are
+   spread round-robin over several tasks before the copies are made: every file is read once
+   however often it is loaded.
 3. If that job fails (an object whose footer was fine but whose pages are not), the batch is
    split in two and each half is retried, down to single objects, so one damaged file costs
    ``log2(n)`` extra jobs instead of blocking the others.
@@ -51,6 +53,10 @@ OUTCOME_SCHEMA = T.StructType(
 
 LOADED, FAILED = "loaded", "failed"
 
+# An object loaded this many times or more is spread over several tasks before its copies are
+# made, so that a much-repeated object does not write all of its copies from one task.
+HOT_COPIES = 32
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -70,6 +76,9 @@ def _read_group(exact: SparkSession, parts: list[_Part], schema: T.StructType) -
         for f, ok in zip(schema.fields, present)
     ]
     rows = scan.select(*columns)
+    if copies >= HOT_COPIES:
+        spread = min(copies // HOT_COPIES + 1, exact.sparkContext.defaultParallelism * 4)
+        rows = rows.repartition(max(2, spread))
     if copies > 1:
         rows = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("__copy")
     return rows

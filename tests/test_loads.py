@@ -205,3 +205,17 @@ def test_missing_daily_files(spark):
     )
     got = sorted(r["request_id"] for r in missing_daily_files(_requests(spark), inventory).collect())
     assert got == [3, 4, 5]
+
+
+def test_much_repeated_object_is_spread_before_copying(spark, scratch, table_name):
+    from landfall.plans.files import HOT_COPIES
+
+    path = write_trips(f"{scratch}/landing/b/hot.parquet", trip_rows(50))
+    cold = write_trips(f"{scratch}/landing/b/cold.parquet", trip_rows(5, 100))
+    objects = spark.createDataFrame([(path, HOT_COPIES * 4), (cold, 2)], "uri string, copies int")
+    outcome = {r["uri"]: r for r in load_objects(spark, objects, target(scratch, table_name)).collect()}
+    assert outcome[path]["rows_per_load"] == 50
+    got = spark.table(table_name)
+    assert got.count() == 50 * HOT_COPIES * 4 + 10
+    assert got.groupBy(*TRIP_COLUMNS).count().filter("count = 128").count() == 50
+    assert len(set(r[0] for r in spark.read.parquet(f"{scratch}/target").select(F.input_file_name()).collect())) > 1
