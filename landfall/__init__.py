@@ -9,6 +9,7 @@ reporting the outcome of every load.
 
 from landfall.functions.paths import dated_file_name, landing_uri, literal_path, object_uri, request_day
 from landfall.operators.audit import check_columns, landing_schema_audit, landing_schemas, object_row_counts
+from landfall.operators.duplicates import duplicate_landed_files
 from landfall.operators.inspection import describe_schema, preview, row_count, row_counts
 from landfall.operators.projection import MissingColumnsError, project_columns
 from landfall.plans.batch import batch_pipeline, daily_load
@@ -43,6 +44,7 @@ __all__ = [
     "dated_file_name",
     "describe_schema",
     "drain",
+    "duplicate_landed_files",
     "expected_objects",
     "file_arrival_stream",
     "landing_schema_audit",

@@ -66,3 +66,25 @@ def test_schemas_and_counts(spark, scratch):
     cols = landing_schemas(objects).filter(F.col("name") == "depot-1/yellow_tripdata_2024-01-16.parquet").orderBy("position")
     first = cols.first()
     assert (first["position"], first["column_name"], first["data_type"]) == (1, "VendorID", "int")
+
+
+def test_duplicate_files_found_by_content_not_name(spark, scratch):
+    from landfall import duplicate_landed_files
+    from tests.fixtures import trip_rows, write_trips
+
+    rows = trip_rows(30) + trip_rows(2)
+    write_trips(f"{scratch}/b/d/day.parquet", rows)
+    write_trips(f"{scratch}/b/d/day (1).parquet", list(reversed(rows)), columns=["fare_amount"] + list(reversed(
+        ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "tip_amount"])))
+    write_trips(f"{scratch}/b/d/retry/day+x.parquet", rows)
+    write_trips(f"{scratch}/b/d/other.parquet", rows[:-1])
+    write_trips(f"{scratch}/b/d/empty.parquet", [])
+    write_trips(f"{scratch}/b/d/empty2.parquet", [])
+    names = ["d/day.parquet", "d/day (1).parquet", "d/retry/day+x.parquet", "d/other.parquet", "d/empty.parquet", "d/empty2.parquet"]
+    objects = spark.createDataFrame([("b", n, f"{scratch}/b/{n}") for n in names], "bucket string, name string, uri string")
+    got = {r["name"]: (r["row_count"], r["copy_of"], r["files_in_group"]) for r in duplicate_landed_files(spark, objects).collect()}
+    assert got == {
+        "d/day.parquet": (32, "b/d/day (1).parquet", 3),
+        "d/day (1).parquet": (32, "b/d/day (1).parquet", 3),
+        "d/retry/day+x.parquet": (32, "b/d/day (1).parquet", 3),
+    }
