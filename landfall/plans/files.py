@@ -53,6 +53,10 @@ OUTCOME_SCHEMA = T.StructType(
 
 LOADED, FAILED = "loaded", "failed"
 
+# Outcomes of at most this many objects (a few hundred bytes each) are broadcast to the joins that
+# report them; beyond it those joins shuffle, with adaptive execution splitting skewed keys.
+BROADCAST_OUTCOMES = 100_000
+
 # An object loaded this many times or more is spread over several tasks before its copies are
 # made, so that a much-repeated object does not write all of its copies from one task.
 HOT_COPIES = 32
@@ -120,7 +124,9 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     ``objects`` may be read through a different path than it is reported under: ``uri`` is what
     is read.  Returns, per ``uri``: ``status`` (``loaded`` or ``failed``), ``rows_per_load`` (rows
     one load of it appended, 0 when failed), ``error`` (a fixed message, NULL exactly when loaded)
-    and ``detail`` (the underlying exception text, when there is one).
+    and ``detail`` (the underlying exception text, when there is one).  The outcome carries a
+    broadcast hint when it covers at most ``BROADCAST_OUTCOMES`` objects, so that joining it back
+    to notifications or requests does not shuffle them.
     """
     target = as_target(target)
     target.prepare(spark)
@@ -140,8 +146,8 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
         target.refresh(spark)
     failed = spark.createDataFrame(list(failures.items()), "uri string, load_detail string")
     loaded = F.col("loadable") & F.col("load_detail").isNull()
-    return (
-        checked.join(failed, "uri", "left")
+    outcome = (
+        checked.join(F.broadcast(failed), "uri", "left")
         .select(
             "uri",
             F.when(loaded, F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("status"),
@@ -153,3 +159,4 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
             F.coalesce("load_detail", "footer_detail").alias("detail"),
         )
     )
+    return F.broadcast(outcome) if checked.count() <= BROADCAST_OUTCOMES else outcome
