@@ -131,8 +131,10 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     target = as_target(target)
     target.prepare(spark)
     exact = exact_names(spark)
+    wanted = objects.select("uri", "copies")
+    count = wanted.count()
     checked = keep(
-        check_columns(read_footers(objects.select("uri", "copies")), target.schema, declared).select(
+        check_columns(read_footers(wanted, rows=count), target.schema, declared).select(
             "uri", "copies", "present", "num_rows", "loadable", "error", "footer_detail"
         )
     )
@@ -159,4 +161,4 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
             F.coalesce("load_detail", "footer_detail").alias("detail"),
         )
     )
-    return F.broadcast(outcome) if checked.count() <= BROADCAST_OUTCOMES else outcome
+    return F.broadcast(outcome) if count <= BROADCAST_OUTCOMES else outcome

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_SIBLINGS: "weakref.WeakKeyDictionary[SparkSession, dict[str, SparkSession]]" = weakref.WeakKeyDictionary()
+_SIBLINGS: "weakref.WeakKeyDictionary[SparkSession, dict[str, tuple[SparkSession, dict]]]" = weakref.WeakKeyDictionary()
 
 
 def sibling_session(spark: SparkSession, purpose: str, settings: dict[str, str]) -> SparkSession:
@@ -20,16 +20,19 @@ def sibling_session(spark: SparkSession, purpose: str, settings: dict[str, str])
     later changes to them carry over.  Tables are shared; temporary views are not.
     """
     family = _SIBLINGS.setdefault(spark, {})
-    clone = family.get(purpose)
+    clone, copied = family.get(purpose, (None, {}))
     if clone is None:
         clone = spark.newSession()
-        family[purpose] = clone
-    for key, value in spark.conf.getAll.items():
-        settable = clone.conf.isModifiable(key) if key.startswith("spark.") else True
-        if settable and clone.conf.get(key, None) != value:
+    current = spark.conf.getAll
+    for key, value in current.items():
+        if copied.get(key) == value or key in settings:
+            continue
+        if not key.startswith("spark.") or clone.conf.isModifiable(key):
             clone.conf.set(key, value)
     for key, value in settings.items():
-        clone.conf.set(key, value)
+        if copied.get(key) != value:
+            clone.conf.set(key, value)
+    family[purpose] = (clone, {**current, **settings})
     return clone
 
 
@@ -87,10 +90,14 @@ def keep(df: DataFrame) -> DataFrame:
     disk; a lost block is then recomputed from its lineage.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    if not checkpoint_dir(spark):
+        kept.count()
+        return kept
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    # Persisted first, so that writing the checkpoint reuses the rows computed for it instead of
+    # computing them a second time.
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written

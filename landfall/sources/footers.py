@@ -169,16 +169,24 @@ def inspect_object(uri: str) -> dict:
     return out
 
 
-def read_footers(objects: DataFrame, uri_col: str = "uri", threads: int = 16, objects_per_task: int = 256) -> DataFrame:
+def read_footers(
+    objects: DataFrame,
+    uri_col: str = "uri",
+    threads: int = 16,
+    objects_per_task: int = 256,
+    rows: int | None = None,
+) -> DataFrame:
     """Append the footer fields to every row of ``objects``, reading each ``uri_col`` once per row.
 
     The rows are spread over ``ceil(rows / objects_per_task)`` tasks, capped at twice the
     cluster's parallelism, and each task opens its footers ``threads`` at a time, since the work
-    is waiting on storage.  All other columns pass through unchanged.
+    is waiting on storage.  All other columns pass through unchanged.  ``rows``, when the caller
+    already knows how many rows ``objects`` has, saves counting them.
     """
     spark = objects.sparkSession
     out_schema = T.StructType(objects.schema.fields + FOOTER_FIELDS)
-    rows = objects.count()
+    if rows is None:
+        rows = objects.count()
     parallel = spark.sparkContext.defaultParallelism
     tasks = max(1, min(2 * parallel, math.ceil(rows / objects_per_task)))
     field_names = [f.name for f in FOOTER_FIELDS]
