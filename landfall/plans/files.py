@@ -18,7 +18,8 @@ only its own loads.  Physically the work is batched:
    ``log2(n)`` extra jobs instead of blocking the others.
 
 Only the loadable objects' URIs, copy counts and footer row counts reach the driver, because
-Spark's file reader must be handed its paths there.  The outcome per object stays a DataFrame.
+Spark's file reader must be handed its paths there; they arrive one partition at a time and are
+appended in jobs of at most ``FILES_PER_JOB`` files.  The outcome per object stays a DataFrame.
 The rows each load appended come from the footer's row count; the write observes the total it
 wrote and that total must equal the sum of those counts.
 """
@@ -57,6 +58,10 @@ LOADED, FAILED = "loaded", "failed"
 # report them; beyond it those joins shuffle, with adaptive execution splitting skewed keys.
 BROADCAST_OUTCOMES = 100_000
 
+# Loadable objects are appended in jobs of at most this many files, so that neither the driver's
+# file index nor a failed job's retry ever covers the whole landing at once.
+FILES_PER_JOB = 20_000
+
 # An object loaded this many times or more is spread over several tasks before its copies are
 # made, so that a much-repeated object does not write all of its copies from one task.
 HOT_COPIES = 32
@@ -138,14 +143,17 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
             "uri", "copies", "present", "num_rows", "loadable", "error", "footer_detail"
         )
     )
-    parts = [
-        _Part(r["uri"], int(r["copies"]), tuple(bool(x) for x in r["present"]), int(r["num_rows"]))
-        for r in checked.filter(F.col("loadable")).select("uri", "copies", "present", "num_rows").collect()
-    ]
     failures: dict[str, str] = {}
-    if parts:
-        _append(exact, parts, target, failures)
-        target.refresh(spark)
+    chunk: list[_Part] = []
+    loadable = checked.filter(F.col("loadable")).select("uri", "copies", "present", "num_rows")
+    for r in loadable.toLocalIterator():
+        chunk.append(_Part(r["uri"], int(r["copies"]), tuple(bool(x) for x in r["present"]), int(r["num_rows"])))
+        if len(chunk) == FILES_PER_JOB:
+            _append(exact, chunk, target, failures)
+            chunk = []
+    if chunk:
+        _append(exact, chunk, target, failures)
+    target.refresh(spark)
     failed = spark.createDataFrame(list(failures.items()), "uri string, load_detail string")
     loaded = F.col("loadable") & F.col("load_detail").isNull()
     outcome = (

@@ -101,3 +101,21 @@ def keep(df: DataFrame) -> DataFrame:
     written = kept.checkpoint(eager=True)
     kept.unpersist()
     return written
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def marker_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the marker file ``path`` exists (one metadata call to its file system)."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create the empty marker file ``path``."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.create(hpath, True).close()

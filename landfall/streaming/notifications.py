@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.plans.notifications import notification_load
 from landfall.plans.report import append_report
+from landfall.session import marker_exists, write_marker
+from landfall.streaming.arrival import batch_marker
 from landfall.sinks.targets import Target, as_target
 
 
@@ -29,21 +31,21 @@ def notification_stream_load(
     message queue, or notification files landing in a folder).  Each micro-batch runs
     ``notification_load``: one load per notification row, failures reported and never blocking
     the others.  Progress is recorded in ``checkpoint``, so a restart never takes a committed
-    micro-batch again; a batch whose report rows are already present is skipped on replay.
+    micro-batch again; a batch whose report was committed is skipped on replay.
     """
     target = as_target(target)
     target.prepare(spark)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if session.catalog.tableExists(report_table):
-            done = session.table(report_table).filter((F.col("stream") == checkpoint) & (F.col("batch_id") == batch_id))
-            if done.limit(1).count():
-                return
+        marker = batch_marker(checkpoint, batch_id)
+        if marker_exists(spark, marker):
+            return
         report = notification_load(session, batch, target, mount, scheme).select(
             F.lit(checkpoint).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"), "*"
         )
         append_report(report, report_table, report_location)
+        write_marker(spark, marker)
         target.refresh(spark)
         spark.catalog.refreshTable(report_table)
 

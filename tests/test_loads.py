@@ -219,3 +219,14 @@ def test_much_repeated_object_is_spread_before_copying(spark, scratch, table_nam
     assert got.count() == 50 * HOT_COPIES * 4 + 10
     assert got.groupBy(*TRIP_COLUMNS).count().filter("count = 128").count() == 50
     assert len(set(r[0] for r in spark.read.parquet(f"{scratch}/target").select(F.input_file_name()).collect())) > 1
+
+
+def test_loads_are_split_into_jobs_of_bounded_size(spark, scratch, table_name, monkeypatch):
+    import landfall.plans.files as files
+
+    monkeypatch.setattr(files, "FILES_PER_JOB", 2)
+    paths = [write_trips(f"{scratch}/landing/b/f{i}.parquet", trip_rows(3, 10 * i)) for i in range(5)]
+    objects = spark.createDataFrame([(p, 1) for p in paths], "uri string, copies int")
+    outcome = load_objects(spark, objects, target(scratch, table_name)).collect()
+    assert all(r["status"] == "loaded" for r in outcome)
+    assert spark.table(table_name).count() == 15
