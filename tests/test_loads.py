@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,3 +231,24 @@ def test_loads_are_split_into_jobs_of_bounded_size(spark, scratch, table_name, m
     outcome = load_objects(spark, objects, target(scratch, table_name)).collect()
     assert all(r["status"] == "loaded" for r in outcome)
     assert spark.table(table_name).count() == 15
+
+
+def test_values_load_unchanged(spark, scratch, table_name):
+    rows = trip_rows(40) + trip_rows(5)
+    path = write_trips(f"{scratch}/landing/b/day.parquet", rows, types={"VendorID": pa.int32()})
+    batch_pipeline(spark, path, target(scratch, table_name), preview_rows=0)
+    key = lambda row: tuple((v is None, v if v is not None else 0) for v in row)
+    got = sorted((tuple(r) for r in spark.table(table_name).collect()), key=key)
+    want = sorted((tuple(r[c] for c in TRIP_COLUMNS) for r in rows), key=key)
+    assert got == want
+
+
+def test_bracketed_names_are_one_literal_file(spark, scratch, table_name):
+    write_trips(f"{scratch}/landing/b/d/day[1].parquet", trip_rows(3))
+    write_trips(f"{scratch}/landing/b/d/day1.parquet", trip_rows(7, 100))
+    notes = spark.createDataFrame([(1, "b", "d/day[1].parquet")], "notice_id bigint, bucket string, name string")
+    report = notification_load(spark, notes, target(scratch, table_name), mount=f"{scratch}/landing").first()
+    assert (report["status"], report["row_count"]) == ("loaded", 3)
+    assert spark.table(table_name).count() == 3
+    batch_pipeline(spark, f"{scratch}/landing/b/d/day[1].parquet", target(scratch, table_name), preview_rows=0)
+    assert spark.table(table_name).count() == 6
