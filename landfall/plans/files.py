@@ -42,16 +42,6 @@ from landfall.sources.footers import read_footers
 
 log = logging.getLogger(__name__)
 
-OUTCOME_SCHEMA = T.StructType(
-    [
-        T.StructField("uri", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("rows_per_load", T.LongType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("detail", T.StringType()),
-    ]
-)
-
 LOADED, FAILED = "loaded", "failed"
 
 # Outcomes of at most this many objects (a few hundred bytes each) are broadcast to the joins that
