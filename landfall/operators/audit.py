@@ -28,12 +28,13 @@ def _names_where(schema: T.StructType, condition) -> Column:
 
 
 def check_columns(footers: DataFrame, schema: T.StructType = TRIP_SCHEMA, declared: bool = False) -> DataFrame:
-    """Add ``missing_columns``, ``refused_columns``, ``present``, ``loadable`` and ``error``.
+    """Add ``missing_columns``, ``refused_columns``, ``present``, ``stored_types``, ``loadable``, ``error``.
 
     ``missing_columns`` lists target columns the file lacks under their exact name and
     ``refused_columns`` those it stores with a type that cannot widen without loss; both are
     NULL for an object that is not readable Parquet.  ``present`` flags, in target order, the
-    columns the file can supply.  ``error`` is NULL exactly when ``loadable``.
+    columns the file can supply and ``stored_types`` their stored type names (NULL where it cannot).
+    ``error`` is NULL exactly when ``loadable``.
     """
     accepted = {f.name: accepted_sources(type_name(f.dataType)) for f in schema.fields}
 
@@ -57,6 +58,7 @@ def check_columns(footers: DataFrame, schema: T.StructType = TRIP_SCHEMA, declar
         ),
     )
     present = F.array(*[(~absent(f) & ~refused(f)) for f in schema.fields])
+    stored = F.array(*[F.when(~absent(f) & ~refused(f), _stored_type(f.name)) for f in schema.fields])
     columns_ok = F.size(refusals) == 0 if declared else (F.size(missing) == 0) & (F.size(refusals) == 0)
     loadable = is_parquet & F.coalesce(columns_ok, F.lit(False))
     error = (
@@ -72,6 +74,7 @@ def check_columns(footers: DataFrame, schema: T.StructType = TRIP_SCHEMA, declar
         footers.withColumn("missing_columns", missing)
         .withColumn("refused_columns", refusals)
         .withColumn("present", present)
+        .withColumn("stored_types", stored)
         .withColumn("loadable", loadable)
         .withColumn("error", error)
     )

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.paths import literal_path
 from landfall.operators.audit import check_columns
+from landfall.plans.files import Part, read_parts
 from landfall.schema import TRIP_SCHEMA
 from landfall.session import exact_names, keep
 from landfall.sources.footers import read_footers
@@ -41,11 +41,6 @@ def reader_names(spark: SparkSession, uris: list[str]) -> list[tuple[str, str]]:
     return pairs
 
 
-def _decoded_file_path() -> F.Column:
-    """The file a row came from, with the percent-encoding of ``_metadata.file_path`` undone."""
-    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-
-
 def duplicate_landed_files(spark: SparkSession, objects: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Loadable objects whose rows of ``schema`` equal, as a multiset, those of another object.
 
@@ -56,25 +51,27 @@ def duplicate_landed_files(spark: SparkSession, objects: DataFrame, schema: T.St
     checked = keep(
         check_columns(read_footers(objects.select("bucket", "name", "uri")), schema)
         .filter(F.col("loadable") & (F.col("num_rows") > 0))
-        .select("bucket", "name", "uri")
+        .select("bucket", "name", "uri", "stored_types", "num_rows")
     )
-    uris = [r["uri"] for r in checked.select("uri").distinct().collect()]
-    if not uris:
+    parts = {
+        r["uri"]: Part(r["uri"], 1, tuple(r["stored_types"]), int(r["num_rows"]))
+        for r in checked.select("uri", "stored_types", "num_rows").toLocalIterator()
+    }
+    if not parts:
         return spark.createDataFrame([], "bucket string, name string, row_count bigint, copy_of string, files_in_group bigint")
-    keys = spark.createDataFrame(reader_names(spark, uris), "uri string, file string")
-    exact = exact_names(spark)
+    keys = spark.createDataFrame(reader_names(spark, list(parts)), "uri string, file string")
     columns = [F.col(f"`{f.name}`") for f in schema.fields]
-    rows = exact.read.schema(schema).parquet(*[literal_path(u) for u in uris])
+    rows = read_parts(exact_names(spark), list(parts.values()), schema, source=True)
     prints = (
         rows.select(
-            _decoded_file_path().alias("file"),
+            F.url_decode(F.regexp_replace("__source", r"\+", "%2B")).alias("file"),
             F.xxhash64(*columns).cast("decimal(38,0)").alias("h1"),
             F.hash(*columns).cast("decimal(38,0)").alias("h2"),
         )
         .groupBy("file")
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("h1").alias("s1"), F.sum("h2").alias("s2"))
     )
-    named = prints.join(keys, "file").join(checked, "uri")
+    named = prints.join(keys, "file").join(checked.select("bucket", "name", "uri"), "uri")
     fingerprint = ["row_count", "s1", "s2"]
     group = Window.partitionBy(*fingerprint)
     label = F.concat_ws("/", "bucket", "name")

@@ -8,8 +8,9 @@ only its own loads.  Physically the work is batched:
    checked against the target schema (``check_columns``).  Objects that are absent, zero-byte,
    not Parquet, lack a column or store a refused type fail here, before any row is written.
 2. The loadable objects are read together with the target schema and appended in a single job:
-   one scan per group of objects sharing a copy count (and, under a declared schema, a set of
-   present columns), each copy count applied with ``explode``, all unioned into one write.  There
+   one scan per group of objects sharing a copy count and stored column types (under a declared
+   schema, absent columns too), each copy count applied with ``explode``, all unioned into one
+   write.  There
    is no join, and no shuffle except for much-repeated objects (``HOT_COPIES``), whose rows are
    spread round-robin over several tasks before the copies are made: every file is read once
    however often it is loaded.
@@ -58,22 +59,29 @@ HOT_COPIES = 32
 
 
 @dataclass(frozen=True)
-class _Part:
+class Part:
     uri: str
     copies: int
-    present: tuple[bool, ...]
+    stored: tuple[str | None, ...]
     num_rows: int
 
 
-def _read_group(exact: SparkSession, parts: list[_Part], schema: T.StructType) -> DataFrame:
-    copies, present = parts[0].copies, parts[0].present
-    fields = [f for f, ok in zip(schema.fields, present) if ok]
-    read_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
-    scan = exact.read.schema(read_schema).parquet(*[literal_path(p.uri) for p in parts])
+def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType, source: bool = False) -> DataFrame:
+    """One scan of files that share a copy count and stored types; cast to the target types.
+
+    Files are read with the types they store, so Spark's reader never converts a type itself;
+    the projection then widens with an ordinary cast, which is exact for every widening the
+    audit accepts.
+    """
+    copies, stored = parts[0].copies, parts[0].stored
+    read_ddl = ", ".join(f"`{f.name}` {t}" for f, t in zip(schema.fields, stored) if t is not None)
+    scan = exact.read.schema(read_ddl).parquet(*[literal_path(p.uri) for p in parts])
     columns = [
-        (F.col(f"`{f.name}`") if ok else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f, ok in zip(schema.fields, present)
+        (F.col(f"`{f.name}`").cast(f.dataType) if t is not None else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f, t in zip(schema.fields, stored)
     ]
+    if source:
+        columns.append(F.col("_metadata.file_path").alias("__source"))
     rows = scan.select(*columns)
     if copies >= HOT_COPIES:
         spread = min(copies // HOT_COPIES + 1, exact.sparkContext.defaultParallelism * 4)
@@ -83,15 +91,25 @@ def _read_group(exact: SparkSession, parts: list[_Part], schema: T.StructType) -
     return rows
 
 
-def _append(exact: SparkSession, parts: list[_Part], target: Target, failures: dict[str, str]) -> int:
-    """Append ``parts`` in one job; on failure split and retry, recording objects that still fail."""
-    groups: dict[tuple[int, tuple[bool, ...]], list[_Part]] = defaultdict(list)
+def read_parts(exact: SparkSession, parts: list[Part], schema: T.StructType, source: bool = False) -> DataFrame:
+    """The rows of ``parts`` as ``schema``, copies included: one scan per group, all unioned.
+
+    With ``source`` a ``__source`` column names each row's file as Spark's reader does
+    (``_metadata.file_path``, percent-encoded).
+    """
+    groups: dict[tuple[int, tuple[str | None, ...]], list[Part]] = defaultdict(list)
     for part in parts:
-        groups[(part.copies, part.present)].append(part)
-    frames = [_read_group(exact, members, target.schema) for members in groups.values()]
+        groups[(part.copies, part.stored)].append(part)
+    frames = [_read_group(exact, members, schema, source) for members in groups.values()]
     rows = frames[0]
     for frame in frames[1:]:
         rows = rows.unionByName(frame)
+    return rows
+
+
+def _append(exact: SparkSession, parts: list[Part], target: Target, failures: dict[str, str]) -> int:
+    """Append ``parts`` in one job; on failure split and retry, recording objects that still fail."""
+    rows = read_parts(exact, parts, target.schema)
     expected = sum(p.num_rows * p.copies for p in parts)
     observation = Observation("load")
     try:
@@ -130,14 +148,14 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     count = wanted.count()
     checked = keep(
         check_columns(read_footers(wanted, rows=count), target.schema, declared).select(
-            "uri", "copies", "present", "num_rows", "loadable", "error", "footer_detail"
+            "uri", "copies", "stored_types", "num_rows", "loadable", "error", "footer_detail"
         )
     )
     failures: dict[str, str] = {}
-    chunk: list[_Part] = []
-    loadable = checked.filter(F.col("loadable")).select("uri", "copies", "present", "num_rows")
+    chunk: list[Part] = []
+    loadable = checked.filter(F.col("loadable")).select("uri", "copies", "stored_types", "num_rows")
     for r in loadable.toLocalIterator():
-        chunk.append(_Part(r["uri"], int(r["copies"]), tuple(bool(x) for x in r["present"]), int(r["num_rows"])))
+        chunk.append(Part(r["uri"], int(r["copies"]), tuple(r["stored_types"]), int(r["num_rows"])))
         if len(chunk) == FILES_PER_JOB:
             _append(exact, chunk, target, failures)
             chunk = []

@@ -252,3 +252,25 @@ def test_bracketed_names_are_one_literal_file(spark, scratch, table_name):
     assert spark.table(table_name).count() == 3
     batch_pipeline(spark, f"{scratch}/landing/b/d/day[1].parquet", target(scratch, table_name), preview_rows=0)
     assert spark.table(table_name).count() == 6
+
+
+def test_every_accepted_widening_loads_exactly(spark, scratch, table_name):
+    rows = trip_rows(12)
+    narrow = {
+        "VendorID": pa.int16(),
+        "passenger_count": pa.float32(),
+        "trip_distance": pa.int32(),
+        "tpep_dropoff_datetime": pa.date32(),
+    }
+    converted = [
+        {**r, "trip_distance": int(r["trip_distance"]), "tpep_dropoff_datetime": r["tpep_dropoff_datetime"].date()} for r in rows
+    ]
+    path = write_trips(f"{scratch}/landing/b/narrow.parquet", converted, types=narrow)
+    plain = write_trips(f"{scratch}/landing/b/plain.parquet", rows)
+    objects = spark.createDataFrame([(path, 1), (plain, 1)], "uri string, copies int")
+    outcome = {r["uri"]: r["status"] for r in load_objects(spark, objects, target(scratch, table_name)).collect()}
+    assert outcome == {path: "loaded", plain: "loaded"}
+    got = spark.table(table_name)
+    assert got.count() == 24
+    midnight = got.filter(F.col("tpep_dropoff_datetime") == F.lit(rows[0]["tpep_dropoff_datetime"].date()).cast("timestamp_ntz"))
+    assert midnight.count() >= 1
