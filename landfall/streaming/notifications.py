@@ -30,7 +30,7 @@ def notification_stream_load(
     ``notifications`` is any streaming DataFrame with ``notice_id``, ``bucket`` and ``name`` (a
     message queue, or notification files landing in a folder).  Each micro-batch runs
     ``notification_load``: one load per notification row, failures reported and never blocking
-    the others.  Progress is recorded in ``checkpoint``, so a restart never takes a committed
+    the others.  The micro-batch is persisted while it is used, so the source is read once.  Progress is recorded in ``checkpoint``, so a restart never takes a committed
     micro-batch again; a batch whose report was committed is skipped on replay.
     """
     target = as_target(target)
@@ -41,10 +41,14 @@ def notification_stream_load(
         marker = batch_marker(checkpoint, batch_id)
         if marker_exists(spark, marker):
             return
-        report = notification_load(session, batch, target, mount, scheme).select(
-            F.lit(checkpoint).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"), "*"
-        )
-        append_report(report, report_table, report_location)
+        notices = batch.persist()
+        try:
+            report = notification_load(session, notices, target, mount, scheme).select(
+                F.lit(checkpoint).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"), "*"
+            )
+            append_report(report, report_table, report_location)
+        finally:
+            notices.unpersist()
         write_marker(spark, marker)
         target.refresh(spark)
         spark.catalog.refreshTable(report_table)
