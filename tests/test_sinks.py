@@ -106,3 +106,33 @@ def test_missing_connector_writes_nothing(spark, scratch):
         connector_sink(trips(spark), "no.such.connector.format", {"path": os.path.join(scratch, "x")})
     assert "DATA_SOURCE_NOT_FOUND" in str(err.value) or "Failed to find" in str(err.value)
     assert not os.path.exists(os.path.join(scratch, "x"))
+
+
+def test_a_new_application_reopens_the_location(spark, scratch, table_name):
+    import subprocess
+    import sys
+    import textwrap
+
+    location = os.path.join(scratch, "t")
+    create_table_if_needed(spark, table_name, TRIP_SCHEMA, location)
+    append_table(trips(spark), table_name)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(
+        f"""
+        import datetime
+        from pyspark.sql import SparkSession
+        from landfall import TRIP_SCHEMA, append_table, create_table_if_needed
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        spark.sql("CREATE DATABASE IF NOT EXISTS landfall_tests")
+        assert not spark.catalog.tableExists("{table_name}")
+        create_table_if_needed(spark, "{table_name}", TRIP_SCHEMA, "{location}")
+        row = (3, datetime.datetime(2024, 1, 3), datetime.datetime(2024, 1, 3, 1), 1.0, 2.0, 0.5)
+        append_table(spark.createDataFrame([row], TRIP_SCHEMA), "{table_name}")
+        print("ROWS", spark.table("{table_name}").count())
+        """
+    )
+    env = {**os.environ, "PYTHONPATH": repo + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, env=env, timeout=300)
+    assert "ROWS 4" in done.stdout, done.stderr[-2000:]
+    spark.catalog.refreshTable(table_name)
+    assert spark.table(table_name).count() == 4
