@@ -7,16 +7,17 @@ only its own loads.  Physically the work is batched:
 1. The footer of every distinct object is read once, on the executors (``read_footers``), and
    checked against the target schema (``check_columns``).  Objects that are absent, zero-byte,
    not Parquet, lack a column or store a refused type fail here, before any row is written.
-2. The loadable objects are read together with the target schema and appended in a single job:
-   one scan per group of objects sharing a copy count and stored column types (under a declared
-   schema, absent columns too), each copy count applied with ``explode``, all unioned into one
-   write.  There
-   is no join, and no shuffle except for much-repeated objects (``HOT_COPIES``), whose rows are
-   spread round-robin over several tasks before the copies are made: every file is read once
-   however often it is loaded.
+2. The loadable objects are read together and appended in a single job: one scan per group of
+   objects sharing a copy count and stored column types, each cast to the target types, each
+   copy count applied with ``explode``, all unioned into one write.  There is no join, and no
+   shuffle except for much-repeated objects (``HOT_COPIES``), whose rows are spread round-robin
+   over several tasks before the copies are made: every file is read once however often it is
+   loaded.
 3. If that job fails (an object whose footer was fine but whose pages are not), the batch is
    split in two and each half is retried, down to single objects, so one damaged file costs
-   ``log2(n)`` extra jobs instead of blocking the others.
+   ``log2(n)`` extra jobs instead of blocking the others.  When single objects keep failing and
+   none has loaded, the fault is taken to be the target's, and the load stops with that error
+   (nothing having been written) rather than failing every object one by one.
 
 Only the loadable objects' URIs, copy counts and footer row counts reach the driver, because
 Spark's file reader must be handed its paths there; they arrive one partition at a time and are
@@ -53,6 +54,9 @@ BROADCAST_OUTCOMES = 100_000
 # file index nor a failed job's retry ever covers the whole landing at once.
 FILES_PER_JOB = 20_000
 
+# After this many objects have failed alone with none loaded, a load stops and raises.
+BLIND_FAILURES = 8
+
 # An object loaded this many times or more is spread over several tasks before its copies are
 # made, so that a much-repeated object does not write all of its copies from one task.
 HOT_COPIES = 32
@@ -60,6 +64,8 @@ HOT_COPIES = 32
 
 @dataclass(frozen=True)
 class Part:
+    """One loadable object: what to read, how many loads, its stored types and footer row count."""
+
     uri: str
     copies: int
     stored: tuple[str | None, ...]
@@ -107,8 +113,16 @@ def read_parts(exact: SparkSession, parts: list[Part], schema: T.StructType, sou
     return rows
 
 
-def _append(exact: SparkSession, parts: list[Part], target: Target, failures: dict[str, str]) -> int:
+@dataclass
+class _Progress:
+    loaded: int = 0
+    failed: int = 0
+
+
+def _append(exact: SparkSession, parts: list[Part], target: Target, failures: dict[str, str],
+            progress: _Progress | None = None) -> int:
     """Append ``parts`` in one job; on failure split and retry, recording objects that still fail."""
+    progress = progress or _Progress()
     rows = read_parts(exact, parts, target.schema)
     expected = sum(p.num_rows * p.copies for p in parts)
     observation = Observation("load")
@@ -116,10 +130,15 @@ def _append(exact: SparkSession, parts: list[Part], target: Target, failures: di
         target.append(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
     except Exception as exc:
         if len(parts) == 1:
+            progress.failed += 1
+            if progress.loaded == 0 and progress.failed >= BLIND_FAILURES:
+                raise RuntimeError("every object tried failed to load on its own; the target is likely at fault") from exc
             failures[parts[0].uri] = str(exc).splitlines()[0][:1000]
             return 0
         middle = len(parts) // 2
-        return _append(exact, parts[:middle], target, failures) + _append(exact, parts[middle:], target, failures)
+        first = _append(exact, parts[:middle], target, failures, progress)
+        return first + _append(exact, parts[middle:], target, failures, progress)
+    progress.loaded += len(parts)
     written = int(observation.get["rows"])
     if written != expected:
         log.warning("wrote %d rows where the footers promised %d", written, expected)
@@ -152,15 +171,16 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
         )
     )
     failures: dict[str, str] = {}
+    progress = _Progress()
     chunk: list[Part] = []
     loadable = checked.filter(F.col("loadable")).select("uri", "copies", "stored_types", "num_rows")
     for r in loadable.toLocalIterator():
         chunk.append(Part(r["uri"], int(r["copies"]), tuple(r["stored_types"]), int(r["num_rows"])))
         if len(chunk) == FILES_PER_JOB:
-            _append(exact, chunk, target, failures)
+            _append(exact, chunk, target, failures, progress)
             chunk = []
     if chunk:
-        _append(exact, chunk, target, failures)
+        _append(exact, chunk, target, failures, progress)
     target.refresh(spark)
     failed = spark.createDataFrame(list(failures.items()), "uri string, load_detail string")
     loaded = F.col("loadable") & F.col("load_detail").isNull()

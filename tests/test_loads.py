@@ -274,3 +274,14 @@ def test_every_accepted_widening_loads_exactly(spark, scratch, table_name):
     assert got.count() == 24
     midnight = got.filter(F.col("tpep_dropoff_datetime") == F.lit(rows[0]["tpep_dropoff_datetime"].date()).cast("timestamp_ntz"))
     assert midnight.count() >= 1
+
+
+def test_a_failing_target_stops_the_load_instead_of_failing_every_file(spark, scratch, table_name):
+    from landfall.plans.files import BLIND_FAILURES
+
+    paths = [write_trips(f"{scratch}/landing/b/f{i}.parquet", trip_rows(2, 10 * i)) for i in range(BLIND_FAILURES + 4)]
+    objects = spark.createDataFrame([(p, 1) for p in paths], "uri string, copies int")
+    broken = ConnectorTarget("no.such.connector.format", {"path": f"{scratch}/external"})
+    with pytest.raises(RuntimeError, match="target is likely at fault"):
+        load_objects(spark, objects, broken)
+    assert not os.path.exists(f"{scratch}/external")
