@@ -29,11 +29,15 @@ def landing_uri(bucket: Column | str, name: Column | str, root: str | None = Non
     """URI of an object in a landing area.
 
     With ``root``, each bucket is a folder under that root (``root/bucket/name``), which is how a
-    landing is mirrored on a shared file system; without it, ``scheme://bucket/name``.
+    landing is mirrored on a shared file system; without it, ``scheme://bucket/name``.  Under a
+    root, object names are data, not paths to follow: a bucket holding ``/`` or a name that is
+    absolute or has a ``..`` part would leave the root, so it gives NULL (no object).
     """
     if root is None:
         return object_uri(bucket, name, scheme)
-    return F.concat(F.lit(root.rstrip("/") + "/"), _col(bucket), F.lit("/"), _col(name))
+    bucket, name = _col(bucket), _col(name)
+    escapes = bucket.contains("/") | bucket.isin(".", "..") | name.startswith("/") | name.rlike(r"(^|/)\.\.(/|$)")
+    return F.when(~escapes, F.concat(F.lit(root.rstrip("/") + "/"), bucket, F.lit("/"), name))
 
 
 def request_day(run_day: Column | str, requested_at: Column | str) -> Column:

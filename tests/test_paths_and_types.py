@@ -61,3 +61,13 @@ def test_accepted_sources_match_widening():
     for target in ["bigint", "double", "timestamp_ntz"]:
         for source in accepted_sources(target):
             assert widens_losslessly(source, target)
+
+
+def test_mounted_uris_never_leave_the_root(spark):
+    from landfall.functions.paths import landing_uri
+
+    rows = [("b", "d/x.parquet"), ("b", "../x.parquet"), ("b", "d/../../x"), ("b", "/etc/x"), ("a/b", "x"), ("..", "x"),
+            ("b", "d/..x/y..z.parquet")]
+    df = spark.createDataFrame(rows, "bucket string, name string")
+    got = [r[0] for r in df.select(landing_uri("bucket", "name", "/mnt/landing")).collect()]
+    assert got == ["/mnt/landing/b/d/x.parquet", None, None, None, None, None, "/mnt/landing/b/d/..x/y..z.parquet"]
