@@ -13,7 +13,7 @@ from landfall.operators.duplicates import duplicate_landed_files
 from landfall.operators.inspection import describe_schema, preview, row_count, row_counts
 from landfall.operators.projection import MissingColumnsError, project_columns
 from landfall.plans.batch import batch_pipeline, daily_load
-from landfall.plans.daily import daily_backfill, expected_objects, missing_daily_files
+from landfall.plans.daily import daily_backfill, expected_objects, misfiled_daily_files, missing_daily_files
 from landfall.plans.files import load_objects
 from landfall.plans.notifications import load_reconciliation, notification_load, repeat_notified_objects
 from landfall.schema import TRIP_COLUMNS, TRIP_SCHEMA, widens_losslessly
@@ -53,6 +53,7 @@ __all__ = [
     "literal_path",
     "load_objects",
     "load_reconciliation",
+    "misfiled_daily_files",
     "missing_daily_files",
     "notification_load",
     "notification_stream_load",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.paths import dated_file_name, object_uri, request_day
 from landfall.operators.inspection import describe_schema, preview, row_counts
 from landfall.operators.projection import project_columns
-from landfall.plans.daily import missing_daily_files
+from landfall.plans.daily import misfiled_daily_files, missing_daily_files
 from landfall.plans.notifications import repeat_notified_objects
 from landfall.schema import TRIP_COLUMNS
 
@@ -83,6 +83,33 @@ WHERE NOT EXISTS (SELECT 1 FROM landed_objects o WHERE o.bucket = w.bucket AND o
 """
 
 
+def misfiled_daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """For daily requests whose file is missing, the landed objects that carry the same day elsewhere."""
+    return misfiled_daily_files(read_table(spark, folder, "daily_requests"), read_table(spark, folder, "landed_objects"))
+
+
+MISFILED_DAILY_UPLOADS_SQL = """
+WITH wanted AS (
+  SELECT request_id, bucket, folder,
+         coalesce(run_day, CAST(requested_at AS DATE)) AS run_day,
+         folder || '/' || file_prefix || strftime(coalesce(run_day, CAST(requested_at AS DATE)), '%Y-%m-%d') || file_suffix AS object_name
+  FROM daily_requests
+),
+missing AS (
+  SELECT * FROM wanted w
+  WHERE NOT EXISTS (SELECT 1 FROM landed_objects o WHERE o.bucket = w.bucket AND o.name = w.object_name)
+),
+candidates AS (
+  SELECT bucket, name, size_bytes,
+         TRY_CAST(nullif(regexp_extract(regexp_extract(name, '[^/]*$'), '(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS day
+  FROM landed_objects
+)
+SELECT m.request_id, m.run_day, m.bucket, m.object_name AS expected_name, c.name AS found_name, c.size_bytes AS found_size
+FROM missing m JOIN candidates c
+  ON c.bucket = m.bucket AND c.day = m.run_day AND starts_with(c.name, m.folder || '/')
+"""
+
+
 def trip_projection(spark: SparkSession, folder: str) -> DataFrame:
     """``trip_records`` cut to the six trip columns, in order."""
     return project_columns(read_table(spark, folder, "trip_records"), TRIP_COLUMNS)

@@ -72,3 +72,32 @@ def missing_daily_files(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     return wanted.join(present, ["bucket", "object_name"], "left_anti").select(
         "request_id", F.col("day").alias("run_day"), "bucket", "object_name"
     )
+
+
+def misfiled_daily_files(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """For each request whose expected object is missing, the objects that carry its day elsewhere.
+
+    A candidate is an inventory object in the same bucket, under the request's folder, whose file
+    name (the last part of its name) holds the request's day as ``yyyy-MM-dd``: a retry folder,
+    a copy such as ``... (1).parquet``, another suffix or another case.  Requests with no
+    candidate give no row.  The day is parsed from each object's name once and the two sides
+    meet on an equality of bucket, top folder and day, so no request is ever paired with every
+    object of its folder.
+    """
+    missing = missing_daily_files(requests, inventory).join(
+        expected_objects(requests).select("request_id", "folder"), "request_id"
+    )
+    stamp = F.regexp_extract(F.substring_index("name", "/", -1), r"(\d{4}-\d{2}-\d{2})", 1)
+    candidates = inventory.select(
+        "bucket",
+        F.col("name").alias("found_name"),
+        F.col("size_bytes").alias("found_size"),
+        F.substring_index("name", "/", 1).alias("top_folder"),
+        F.try_to_date(F.when(stamp != "", stamp), "yyyy-MM-dd").alias("run_day"),
+    ).filter(F.col("run_day").isNotNull())
+    wanted = missing.withColumn("top_folder", F.substring_index("folder", "/", 1))
+    return (
+        wanted.join(candidates, ["bucket", "top_folder", "run_day"])
+        .filter(F.col("found_name").startswith(F.concat(F.col("folder"), F.lit("/"))))
+        .select("request_id", "run_day", "bucket", F.col("object_name").alias("expected_name"), "found_name", "found_size")
+    )

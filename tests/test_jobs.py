@@ -14,6 +14,7 @@ CASES = [
     (jobs.daily_file_names, jobs.DAILY_FILE_NAMES_SQL),
     (jobs.repeat_notified, jobs.REPEAT_NOTIFIED_SQL),
     (jobs.missing_daily_uploads, jobs.MISSING_DAILY_UPLOADS_SQL),
+    (jobs.misfiled_daily_uploads, jobs.MISFILED_DAILY_UPLOADS_SQL),
     (jobs.trip_projection, jobs.TRIP_PROJECTION_SQL),
     (jobs.trip_preview, jobs.TRIP_PREVIEW_SQL),
     (jobs.trip_row_counts, jobs.TRIP_ROW_COUNTS_SQL),

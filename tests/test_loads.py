@@ -285,3 +285,25 @@ def test_a_failing_target_stops_the_load_instead_of_failing_every_file(spark, sc
     with pytest.raises(RuntimeError, match="target is likely at fault"):
         load_objects(spark, objects, broken)
     assert not os.path.exists(f"{scratch}/external")
+
+
+def test_misfiled_daily_files_point_at_where_the_day_went(spark):
+    from landfall import misfiled_daily_files
+
+    inventory = spark.createDataFrame(
+        [
+            ("bkt", "depot-1/retry/2024/01/yellow_tripdata_2024-01-16.parquet", 10),
+            ("bkt", "depot-1/yellow_tripdata_2024-01-20 (1).parquet", 11),
+            ("bkt", "depot-1/yellow_tripdata_2024-01-20.PARQUET", 12),
+            ("bkt", "depot-2/yellow_tripdata_2024-01-20.parquet", 13),
+            ("bkt", "depot-1/yellow_tripdata_2024-01-15.parquet", 14),
+            ("bkt", "depot-1/notes-2024-13-45.txt", 15),
+        ],
+        "bucket string, name string, size_bytes bigint",
+    )
+    got = sorted((r["request_id"], r["found_name"]) for r in misfiled_daily_files(_requests(spark), inventory).collect())
+    assert got == [
+        (3, "depot-1/retry/2024/01/yellow_tripdata_2024-01-16.parquet"),
+        (4, "depot-1/yellow_tripdata_2024-01-20 (1).parquet"),
+        (4, "depot-1/yellow_tripdata_2024-01-20.PARQUET"),
+    ]
