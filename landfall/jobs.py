@@ -88,7 +88,7 @@ def misfiled_daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return misfiled_daily_files(read_table(spark, folder, "daily_requests"), read_table(spark, folder, "landed_objects"))
 
 
-MISFILED_DAILY_UPLOADS_SQL = """
+MISFILED_DAILY_UPLOADS_SQL = r"""
 WITH wanted AS (
   SELECT request_id, bucket, folder,
          coalesce(run_day, CAST(requested_at AS DATE)) AS run_day,
