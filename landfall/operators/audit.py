@@ -22,11 +22,6 @@ def _stored_type(name: str) -> Column:
     return F.get(match, 0)["data_type"]
 
 
-def _names_where(schema: T.StructType, condition) -> Column:
-    picked = F.array(*[F.when(condition(f), F.lit(f.name)) for f in schema.fields])
-    return F.filter(picked, lambda x: x.isNotNull())
-
-
 def check_columns(footers: DataFrame, schema: T.StructType = TRIP_SCHEMA, declared: bool = False) -> DataFrame:
     """Add ``missing_columns``, ``refused_columns``, ``present``, ``stored_types``, ``loadable``, ``error``.
 
@@ -35,48 +30,62 @@ def check_columns(footers: DataFrame, schema: T.StructType = TRIP_SCHEMA, declar
     NULL for an object that is not readable Parquet.  ``present`` flags, in target order, the
     columns the file can supply and ``stored_types`` their stored type names (NULL where it cannot).
     ``error`` is NULL exactly when ``loadable``.
+
+    Each target column's stored type is looked up once, into a column of its own, and everything
+    else is built from those: the lookups are the only array searches, and the rest stays plain
+    comparisons that code generation handles cheaply.
     """
     accepted = {f.name: accepted_sources(type_name(f.dataType)) for f in schema.fields}
+    looked_up = [f"__stored_{i}" for i in range(len(schema.fields))]
+    typed = footers
+    for column, f in zip(looked_up, schema.fields):
+        typed = typed.withColumn(column, _stored_type(f.name))
+
+    def stored(i: int) -> Column:
+        return F.col(looked_up[i])
 
-    def refused(f: T.StructField) -> Column:
-        stored = _stored_type(f.name)
-        return stored.isNotNull() & ~F.array_contains(F.array(*[F.lit(t) for t in accepted[f.name]]), stored)
+    def refused(i: int) -> Column:
+        name = schema.fields[i].name
+        return stored(i).isNotNull() & ~stored(i).isin(*accepted[name])
 
-    def absent(f: T.StructField) -> Column:
-        return _stored_type(f.name).isNull()
+    def names_where(condition) -> Column:
+        picked = F.array(*[F.when(condition(i), F.lit(f.name)) for i, f in enumerate(schema.fields)])
+        return F.filter(picked, lambda x: x.isNotNull())
 
+    fields = list(enumerate(schema.fields))
     is_parquet = F.coalesce(F.col("is_parquet"), F.lit(False))
-    missing = F.when(is_parquet, _names_where(schema, absent))
-    refusals = F.when(is_parquet, _names_where(schema, refused))
+    any_missing = F.lit(False)
+    any_refused = F.lit(False)
+    for i, _ in fields:
+        any_missing = any_missing | stored(i).isNull()
+        any_refused = any_refused | refused(i)
+    missing = F.when(is_parquet, names_where(lambda i: stored(i).isNull()))
+    refusals = F.when(is_parquet, names_where(refused))
     refusal_text = F.concat_ws(
         ", ",
-        F.array(
-            *[
-                F.when(refused(f), F.concat(F.lit(f"{f.name} "), _stored_type(f.name), F.lit(f" -> {type_name(f.dataType)}")))
-                for f in schema.fields
-            ]
-        ),
+        *[
+            F.when(refused(i), F.concat(F.lit(f"{f.name} "), stored(i), F.lit(f" -> {type_name(f.dataType)}")))
+            for i, f in fields
+        ],
     )
-    present = F.array(*[(~absent(f) & ~refused(f)) for f in schema.fields])
-    stored = F.array(*[F.when(~absent(f) & ~refused(f), _stored_type(f.name)) for f in schema.fields])
-    columns_ok = F.size(refusals) == 0 if declared else (F.size(missing) == 0) & (F.size(refusals) == 0)
-    loadable = is_parquet & F.coalesce(columns_ok, F.lit(False))
+    present = F.array(*[stored(i).isNotNull() & ~refused(i) for i, _ in fields])
+    stored_types = F.array(*[F.when(~refused(i), stored(i)) for i, _ in fields])
+    columns_ok = ~any_refused if declared else ~(any_missing | any_refused)
+    loadable = is_parquet & columns_ok
     error = (
         F.when(loadable, F.lit(None).cast("string"))
         .when(~is_parquet, F.coalesce(F.col("footer_error"), F.lit("not a readable Parquet file")))
-        .when(
-            F.size(refusals) > 0,
-            F.concat(F.lit("column types that cannot widen without loss: "), refusal_text),
-        )
+        .when(any_refused, F.concat(F.lit("column types that cannot widen without loss: "), refusal_text))
         .otherwise(F.concat(F.lit("missing columns (names are matched exactly): "), F.array_join(missing, ", ")))
     )
     return (
-        footers.withColumn("missing_columns", missing)
+        typed.withColumn("missing_columns", missing)
         .withColumn("refused_columns", refusals)
         .withColumn("present", present)
-        .withColumn("stored_types", stored)
+        .withColumn("stored_types", stored_types)
         .withColumn("loadable", loadable)
         .withColumn("error", error)
+        .drop(*looked_up)
     )
 
 
