@@ -163,13 +163,16 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     target = as_target(target)
     target.prepare(spark)
     exact = exact_names(spark)
-    wanted = objects.select("uri", "copies")
-    count = wanted.count()
-    checked = keep(
-        check_columns(read_footers(wanted, rows=count), target.schema, declared).select(
-            "uri", "copies", "stored_types", "num_rows", "loadable", "error", "footer_detail"
+    wanted = objects.select("uri", "copies").persist()
+    try:
+        count = wanted.count()
+        checked = keep(
+            check_columns(read_footers(wanted, rows=count), target.schema, declared).select(
+                "uri", "copies", "stored_types", "num_rows", "loadable", "error", "footer_detail"
+            )
         )
-    )
+    finally:
+        wanted.unpersist()
     failures: dict[str, str] = {}
     progress = _Progress()
     chunk: list[Part] = []
