@@ -19,6 +19,7 @@ def spark():
         .appName("landfall-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="landfall-warehouse-"))
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
