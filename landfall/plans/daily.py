@@ -39,7 +39,7 @@ def daily_backfill(
     Every loadable day's file is appended, once per request naming it (a day requested twice loads
     twice); a missing, empty or bad file fails its own request only.  The report gives
     ``request_id``, ``run_day`` (the day used), ``object_name``, ``status``, ``row_count``,
-    ``error`` and ``detail``.
+    ``error``, ``detail`` and ``loaded_at``.
     """
     target = as_target(target)
     wanted = expected_objects(requests, mount, scheme)
@@ -55,6 +55,7 @@ def daily_backfill(
         .otherwise(F.coalesce("error", F.lit("no object name could be formed")))
         .alias("error"),
         "detail",
+        "loaded_at",
     )
     append_report(report, report_table, report_location)
     return report

@@ -28,6 +28,7 @@ wrote and that total must equal the sum of those counts.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections import defaultdict
 from dataclasses import dataclass
@@ -156,7 +157,8 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     ``objects`` may be read through a different path than it is reported under: ``uri`` is what
     is read.  Returns, per ``uri``: ``status`` (``loaded`` or ``failed``), ``rows_per_load`` (rows
     one load of it appended, 0 when failed), ``error`` (a fixed message, NULL exactly when loaded)
-    and ``detail`` (the underlying exception text, when there is one).  The outcome carries a
+    ``detail`` (the underlying exception text, when there is one) and ``loaded_at`` (when the
+    appends ended, NULL when failed).  The outcome carries a
     broadcast hint when it covers at most ``BROADCAST_OUTCOMES`` objects, so that joining it back
     to notifications or requests does not shuffle them.
     """
@@ -185,6 +187,7 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     if chunk:
         _append(exact, chunk, target, failures, progress)
     target.refresh(spark)
+    finished = datetime.datetime.now(datetime.timezone.utc)
     failed = spark.createDataFrame(list(failures.items()), "uri string, load_detail string")
     loaded = F.col("loadable") & F.col("load_detail").isNull()
     outcome = (
@@ -198,6 +201,7 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
             .otherwise(F.col("error"))
             .alias("error"),
             F.coalesce("load_detail", "footer_detail").alias("detail"),
+            F.when(loaded, F.lit(finished)).cast("timestamp").alias("loaded_at"),
         )
     )
     return F.broadcast(outcome) if count <= BROADCAST_OUTCOMES else outcome

@@ -33,7 +33,7 @@ def notification_load(
     is ``scheme://bucket/name``; it is read there, or at ``mount/bucket/name`` when the buckets
     are mounted as folders under ``mount``.  The report has one row per notification:
     ``notice_id``, ``bucket``, ``name``, ``uri``, ``target``, ``status``, ``row_count`` (rows that
-    load appended), ``error`` and ``detail``.  With ``report_table`` it is also appended there,
+    load appended), ``error``, ``detail`` and ``loaded_at``.  With ``report_table`` it is also appended there,
     where later runs keep it.
 
     Notifications are grouped by URI with a map-side partial count before the shuffle, so an
@@ -58,6 +58,7 @@ def notification_load(
         .otherwise(F.coalesce("error", F.lit("object was not loaded")))
         .alias("error"),
         "detail",
+        "loaded_at",
     )
     append_report(report, report_table, report_location)
     return report

@@ -1,13 +1,15 @@
 """Load reports: one row per load attempt, kept in an append-only table.
 
 A report row names the object, the target, the outcome (``loaded`` or ``failed``), the rows that
-load appended and the error (NULL exactly when loaded).  Reports are appended to a Parquet table
+load appended, the error (NULL exactly when loaded) and when the load ended.  Reports are appended to a Parquet table
 so that later runs keep them, including the rows of failed objects that a stream's checkpoint
 has already moved past.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,13 +23,15 @@ LOAD_REPORT = T.StructType(
         T.StructField("row_count", T.LongType()),
         T.StructField("error", T.StringType()),
         T.StructField("detail", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
     ]
 )
 
 
 def single_report(spark: SparkSession, uri: str, target: str, row_count: int) -> DataFrame:
     """The report row of one successful batch load."""
-    return spark.createDataFrame([(uri, target, "loaded", int(row_count), None, None)], LOAD_REPORT)
+    now = datetime.datetime.now(datetime.timezone.utc)
+    return spark.createDataFrame([(uri, target, "loaded", int(row_count), None, None, now)], LOAD_REPORT)
 
 
 def append_report(report: DataFrame, table: str | None, location: str | None = None) -> None:

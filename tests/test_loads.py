@@ -307,3 +307,15 @@ def test_misfiled_daily_files_point_at_where_the_day_went(spark):
         (4, "depot-1/yellow_tripdata_2024-01-20 (1).parquet"),
         (4, "depot-1/yellow_tripdata_2024-01-20.PARQUET"),
     ]
+
+
+def test_reports_say_when_each_object_loaded(spark, scratch, table_name):
+    import datetime
+
+    build_odd_landing(f"{scratch}/landing")
+    before = datetime.datetime.now()
+    rows = notification_load(spark, _notifications(spark), target(scratch, table_name), mount=f"{scratch}/landing").collect()
+    for row in rows:
+        assert (row["loaded_at"] is None) == (row["status"] == "failed")
+        if row["loaded_at"] is not None:
+            assert row["loaded_at"] >= before - datetime.timedelta(seconds=5)
