@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.operators.audit import check_columns
-from landfall.plans.files import Part, read_parts
+from landfall.sources.landed import Part, read_parts
 from landfall.schema import TRIP_SCHEMA
 from landfall.session import exact_names, keep
 from landfall.sources.footers import read_footers

@@ -10,7 +10,7 @@ only its own loads.  Physically the work is batched:
 2. The loadable objects are read together and appended in a single job: one scan per group of
    objects sharing a copy count and stored column types, each cast to the target types, each
    copy count applied with ``explode``, all unioned into one write.  There is no join, and no
-   shuffle except for much-repeated objects (``HOT_COPIES``), whose rows are spread round-robin
+   shuffle except for much-repeated objects (``landfall.sources.landed.HOT_COPIES``), whose rows are spread round-robin
    over several tasks before the copies are made: every file is read once however often it is
    loaded.
 3. If that job fails (an object whose footer was fine but whose pages are not), the batch is
@@ -30,18 +30,16 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from landfall.functions.paths import literal_path
 from landfall.operators.audit import check_columns
 from landfall.session import exact_names, keep
 from landfall.sinks.targets import Target, as_target
 from landfall.sources.footers import read_footers
+from landfall.sources.landed import Part, read_parts
 
 log = logging.getLogger(__name__)
 
@@ -58,60 +56,6 @@ FILES_PER_JOB = 20_000
 # After this many objects have failed alone with none loaded, a load stops and raises.
 BLIND_FAILURES = 8
 
-# An object loaded this many times or more is spread over several tasks before its copies are
-# made, so that a much-repeated object does not write all of its copies from one task.
-HOT_COPIES = 32
-
-
-@dataclass(frozen=True)
-class Part:
-    """One loadable object: what to read, how many loads, its stored types and footer row count."""
-
-    uri: str
-    copies: int
-    stored: tuple[str | None, ...]
-    num_rows: int
-
-
-def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType, source: bool = False) -> DataFrame:
-    """One scan of files that share a copy count and stored types; cast to the target types.
-
-    Files are read with the types they store, so Spark's reader never converts a type itself;
-    the projection then widens with an ordinary cast, which is exact for every widening the
-    audit accepts.
-    """
-    copies, stored = parts[0].copies, parts[0].stored
-    read_ddl = ", ".join(f"`{f.name}` {t}" for f, t in zip(schema.fields, stored) if t is not None)
-    scan = exact.read.schema(read_ddl).parquet(*[literal_path(p.uri) for p in parts])
-    columns = [
-        (F.col(f"`{f.name}`").cast(f.dataType) if t is not None else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f, t in zip(schema.fields, stored)
-    ]
-    if source:
-        columns.append(F.col("_metadata.file_path").alias("__source"))
-    rows = scan.select(*columns)
-    if copies >= HOT_COPIES:
-        spread = min(copies // HOT_COPIES + 1, exact.sparkContext.defaultParallelism * 4)
-        rows = rows.repartition(max(2, spread))
-    if copies > 1:
-        rows = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("__copy")
-    return rows
-
-
-def read_parts(exact: SparkSession, parts: list[Part], schema: T.StructType, source: bool = False) -> DataFrame:
-    """The rows of ``parts`` as ``schema``, copies included: one scan per group, all unioned.
-
-    With ``source`` a ``__source`` column names each row's file as Spark's reader does
-    (``_metadata.file_path``, percent-encoded).
-    """
-    groups: dict[tuple[int, tuple[str | None, ...]], list[Part]] = defaultdict(list)
-    for part in parts:
-        groups[(part.copies, part.stored)].append(part)
-    frames = [_read_group(exact, members, schema, source) for members in groups.values()]
-    rows = frames[0]
-    for frame in frames[1:]:
-        rows = rows.unionByName(frame)
-    return rows
 
 
 @dataclass

@@ -209,7 +209,7 @@ def test_missing_daily_files(spark):
 
 
 def test_much_repeated_object_is_spread_before_copying(spark, scratch, table_name):
-    from landfall.plans.files import HOT_COPIES
+    from landfall.sources.landed import HOT_COPIES
 
     path = write_trips(f"{scratch}/landing/b/hot.parquet", trip_rows(50))
     cold = write_trips(f"{scratch}/landing/b/cold.parquet", trip_rows(5, 100))
