@@ -9,8 +9,8 @@ only its own loads.  Physically the work is batched:
    not Parquet, lack a column or store a refused type fail here, before any row is written.
 2. The loadable objects are read together and appended in a single job: one scan per group of
    objects sharing a copy count and stored column types, each cast to the target types, each
-   copy count applied with ``explode``, all unioned into one write.  There is no join, and no
-   shuffle except for much-repeated objects (``landfall.sources.landed.HOT_COPIES``), whose rows are spread round-robin
+   copy count applied with ``explode``, all unioned into one write (``read_parts``).  There is
+   no join, and no shuffle except for much-repeated objects, whose rows are spread round-robin
    over several tasks before the copies are made: every file is read once however often it is
    loaded.
 3. If that job fails (an object whose footer was fine but whose pages are not), the batch is
