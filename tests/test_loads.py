@@ -319,3 +319,27 @@ def test_reports_say_when_each_object_loaded(spark, scratch, table_name):
         assert (row["loaded_at"] is None) == (row["status"] == "failed")
         if row["loaded_at"] is not None:
             assert row["loaded_at"] >= before - datetime.timedelta(seconds=5)
+
+
+def test_dated_scan_defaults_to_today_in_the_session_time_zone(spark, scratch):
+    from landfall import scan_dated_file
+    from landfall.sources.parquet import session_today
+
+    today = session_today(spark)
+    write_trips(f"{scratch}/b/depot-9/yellow_tripdata_{today:%Y-%m-%d}.parquet", trip_rows(4))
+    write_trips(f"{scratch}/b/depot-9/yellow_tripdata_{today:%Y-%m-%d} (1).parquet", trip_rows(9))
+    assert scan_dated_file(spark, f"{scratch}/b/depot-9").count() == 4
+
+
+def test_notifications_without_a_name_fail_on_their_own(spark, scratch, table_name):
+    build_odd_landing(f"{scratch}/landing")
+    # Made-up notifications, one of them missing its object name.
+    notes = spark.createDataFrame(
+        [(1, "bkt", "depot-1/yellow_tripdata_2024-01-15.parquet"), (2, "bkt", None), (3, None, "x.parquet")],
+        "notice_id bigint, bucket string, name string",
+    )
+    report = {r["notice_id"]: r for r in notification_load(spark, notes, target(scratch, table_name), mount=f"{scratch}/landing").collect()}
+    assert report[1]["status"] == "loaded"
+    assert report[2]["status"] == report[3]["status"] == "failed"
+    assert report[2]["error"] and report[2]["row_count"] == 0
+    assert spark.table(table_name).count() == 20
