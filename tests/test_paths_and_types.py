@@ -71,3 +71,10 @@ def test_mounted_uris_never_leave_the_root(spark):
     df = spark.createDataFrame(rows, "bucket string, name string")
     got = [r[0] for r in df.select(landing_uri("bucket", "name", "/mnt/landing")).collect()]
     assert got == ["/mnt/landing/b/d/x.parquet", None, None, None, None, None, "/mnt/landing/b/d/..x/y..z.parquet"]
+
+
+def test_dated_paths_take_dates_or_text():
+    from landfall.sources.parquet import dated_path
+
+    assert dated_path("/l/b/depot-1/", "2024-02-29") == "/l/b/depot-1/yellow_tripdata_2024-02-29.parquet"
+    assert dated_path("/l/b/depot-1", datetime.date(2024, 1, 3), "Y_", ".parquet ") == "/l/b/depot-1/Y_2024-01-03.parquet "
