@@ -343,3 +343,16 @@ def test_notifications_without_a_name_fail_on_their_own(spark, scratch, table_na
     assert report[2]["status"] == report[3]["status"] == "failed"
     assert report[2]["error"] and report[2]["row_count"] == 0
     assert spark.table(table_name).count() == 20
+
+
+def test_nanosecond_timestamps_are_refused_before_loading(spark, scratch, table_name):
+    rows = trip_rows(5)
+    path = write_trips(f"{scratch}/landing/b/nanos.parquet", rows,
+                       types={"tpep_pickup_datetime": pa.timestamp("ns"), "tpep_dropoff_datetime": pa.timestamp("ns")})
+    import pyarrow.parquet as pq
+
+    assert str(pq.read_schema(path).field("tpep_pickup_datetime").type) == "timestamp[ns]"
+    objects = spark.createDataFrame([(path, 1)], "uri string, copies int")
+    row = load_objects(spark, objects, target(scratch, table_name)).first()
+    assert row["status"] == "failed"
+    assert "tpep_pickup_datetime" in row["error"] and row["error"] != "load failed"
