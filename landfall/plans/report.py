@@ -34,6 +34,12 @@ def single_report(spark: SparkSession, uri: str, target: str, row_count: int) ->
     return spark.createDataFrame([(uri, target, "loaded", int(row_count), None, None, now)], LOAD_REPORT)
 
 
+def failed_report(spark: SparkSession, uri: str, target: str, error: BaseException) -> DataFrame:
+    """The report row of one failed batch load: its first error line, and the error's type."""
+    message = (str(error).strip().splitlines() or [type(error).__name__])[0][:1000]
+    return spark.createDataFrame([(uri, target, "failed", 0, message, type(error).__name__, None)], LOAD_REPORT)
+
+
 def append_report(report: DataFrame, table: str | None, location: str | None = None) -> None:
     """Append ``report`` to ``table`` (created from its schema on first use); no-op without a table."""
     if table is None:

@@ -356,3 +356,20 @@ def test_nanosecond_timestamps_are_refused_before_loading(spark, scratch, table_
     row = load_objects(spark, objects, target(scratch, table_name)).first()
     assert row["status"] == "failed"
     assert "tpep_pickup_datetime" in row["error"] and row["error"] != "load failed"
+
+
+def test_batch_loads_report_successes_and_failures(spark, scratch, table_name):
+    build_odd_landing(f"{scratch}/landing")
+    report_table = f"{table_name}_report"
+    good = f"{scratch}/landing/bkt/depot-1/yellow_tripdata_2024-01-15.parquet"
+    bad = f"{scratch}/landing/bkt/depot-1/yellow_tripdata_2024-01-17.parquet"
+    batch_pipeline(spark, good, target(scratch, table_name), preview_rows=0, report_table=report_table,
+                   report_location=f"{scratch}/report")
+    with pytest.raises(AppendRefusedError):
+        batch_pipeline(spark, bad, target(scratch, table_name), preview_rows=0, report_table=report_table,
+                       report_location=f"{scratch}/report")
+    spark.catalog.refreshTable(report_table)
+    rows = {r["uri"]: r for r in spark.table(report_table).collect()}
+    assert (rows[good]["status"], rows[good]["row_count"]) == ("loaded", 20)
+    assert rows[bad]["status"] == "failed" and "VendorID double -> bigint" in rows[bad]["error"]
+    assert spark.table(table_name).count() == 20
