@@ -45,9 +45,10 @@ log = logging.getLogger(__name__)
 
 LOADED, FAILED = "loaded", "failed"
 
-# Outcomes of at most this many objects (a few hundred bytes each) are broadcast to the joins that
-# report them; beyond it those joins shuffle, with adaptive execution splitting skewed keys.
-BROADCAST_OUTCOMES = 100_000
+# Outcomes of at most this many objects (each under about 800 bytes: a URI, short texts and an
+# exception text of at most 500 characters) are broadcast to the joins that report them; beyond it
+# those joins shuffle, with adaptive execution splitting skewed keys.
+BROADCAST_OUTCOMES = 50_000
 
 # Loadable objects are appended in jobs of at most this many files, so that neither the driver's
 # file index nor a failed job's retry ever covers the whole landing at once.
@@ -78,7 +79,7 @@ def _append(exact: SparkSession, parts: list[Part], target: Target, failures: di
             progress.failed += 1
             if progress.loaded == 0 and progress.failed >= BLIND_FAILURES:
                 raise RuntimeError("every object tried failed to load on its own; the target is likely at fault") from exc
-            failures[parts[0].uri] = str(exc).splitlines()[0][:1000]
+            failures[parts[0].uri] = str(exc).splitlines()[0][:500]
             return 0
         middle = len(parts) // 2
         first = _append(exact, parts[:middle], target, failures, progress)

@@ -41,6 +41,9 @@ FOOTER_FIELDS = [
     T.StructField("footer_detail", T.StringType()),
 ]
 
+# Longest exception text kept per object, so that a table of outcomes stays small.
+DETAIL_CHARS = 500
+
 # Hadoop scheme names and the Arrow file systems that read the same stores.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gcs": "gs", "abfss": "abfs"}
 
@@ -131,7 +134,7 @@ def inspect_object(uri: str) -> dict:
         filesystem, path = _open(uri)
         info = filesystem.get_file_info(path)
     except Exception as exc:
-        out["footer_error"], out["footer_detail"] = "object cannot be opened", f"{uri}: {exc}"
+        out["footer_error"], out["footer_detail"] = "object cannot be opened", f"{uri}: {exc}"[:DETAIL_CHARS]
         return out
     if info.type == fs.FileType.NotFound:
         out["footer_error"], out["footer_detail"] = "object not found", uri
@@ -153,7 +156,7 @@ def inspect_object(uri: str) -> dict:
                 if "." not in column.path:
                     physical[column.path] = column.physical_type
     except Exception as exc:
-        out["footer_error"], out["footer_detail"] = "not a readable Parquet file", f"{uri}: {exc}"
+        out["footer_error"], out["footer_detail"] = "not a readable Parquet file", f"{uri}: {exc}"[:DETAIL_CHARS]
         return out
     out["is_parquet"] = True
     out["num_rows"] = metadata.num_rows
