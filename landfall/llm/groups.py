@@ -36,11 +36,12 @@ def group_starts(columns: list[pa.Array]) -> np.ndarray:
     return starts
 
 
-def with_first(df: DataFrame, keys: list[str], order: str, first: str = "first") -> DataFrame:
+def with_first(df: DataFrame, keys: list[str], order: str, first: str = "first", later_only: bool = False) -> DataFrame:
     """``df`` with the smallest ``order`` value among the rows that share ``keys``, in column ``first``.
 
     ``keys`` must hold no nulls; a null ``order`` value counts as the smallest.  Every row comes
-    back once, repeated rows included.  The result is written to the checkpoint folder.
+    back once, repeated rows included.  With ``later_only``, the rows that hold the smallest value themselves are
+    left out, which for mostly unique keys is nearly all of them.  The result is written to the checkpoint folder.
     """
     schema = T.StructType(
         [*df.schema.fields, T.StructField(first, df.schema[order].dataType), T.StructField("_task", T.IntegerType()),
@@ -74,7 +75,14 @@ def with_first(df: DataFrame, keys: list[str], order: str, first: str = "first")
             open_rows = head & (leading and (goes_on or last is None))
             if last is None:
                 yield out([c[:1] for c in batch.columns], firsts[:1], np.array([2], dtype=np.int8))
-            yield out(batch.columns, firsts, open_rows.astype(np.int8))
+            if later_only:
+                own = batch.column(order)
+                alike = pc.or_(pc.fill_null(pc.equal(own, firsts), False), pc.and_(pc.is_null(own), pc.is_null(firsts)))
+                wanted = open_rows | ~alike.to_numpy(zero_copy_only=False)
+                chosen = pa.array(wanted)
+                yield out([c.filter(chosen) for c in batch.columns], firsts.filter(chosen), open_rows[wanted].astype(np.int8))
+            else:
+                yield out(batch.columns, firsts, open_rows.astype(np.int8))
             leading = bool(open_rows[-1])
             last, last_first = tuple(c[-1].as_py() for c in key_columns), firsts[-1].as_py()
             tail = ([c[-1:] for c in batch.columns], firsts[-1:])
@@ -97,11 +105,12 @@ def with_first(df: DataFrame, keys: list[str], order: str, first: str = "first")
             before = (key, carried[-1][1] if key == opening else row[first])
     rows = filled.where("_kind < 2")
     if not carried:
-        return rows.drop("_task", "_kind")
+        return rows.select(*names, first)
     fields = T.StructType([T.StructField("_task", T.IntegerType()), T.StructField("_carried", df.schema[order].dataType)])
     tasks = F.broadcast(df.sparkSession.createDataFrame(carried, fields))
     settled = F.when(F.col("_kind") == 1, F.col("_carried")).otherwise(F.col(first))
-    return rows.join(tasks, "_task", "left").select(*names, settled.alias(first))
+    found = rows.join(tasks, "_task", "left").select(*names, settled.alias(first))
+    return found.where(~same(F.col(order), F.col(first))) if later_only else found
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.decontaminate import contamination
+from landfall.llm.extract import extract_text
 from landfall.llm.labelled import held_out
 from landfall.llm.lines import apply_bitmaps, line_keep_bitmaps
 from landfall.llm.mixing import mix_sources
 from landfall.llm.quality import fit_quality
 from landfall.llm.rules import apply_rules
+from landfall.llm.similar import similar_components
 from landfall.llm.toxicity import fit_toxicity
 from landfall.llm.warc import read_warc, write_warc
 from landfall.session import checkpoint_dir
@@ -25,6 +27,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for ``name`` that driver and executors share: in the checkpoint folder, else the warehouse."""
+    return f"{checkpoint_dir(spark) or spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex}"
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document repeat lines of earlier ones, and the digest of what is left of it."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -34,14 +41,17 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC files in the shared checkpoint folder and list what the archives hold."""
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    manifest = write_warc(table(spark, folder, "pages"), f"{shared}/warc-{uuid.uuid4().hex}")
+    """Archive all pages as WARC files in a new shared folder and list what the archives hold."""
+    manifest = write_warc(table(spark, folder, "pages"), shared_folder(spark, "warc"))
     return read_warc(spark, manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    text = extract_text(table(spark, folder, "pages")).select("page_id", "url", "text")
+    return text.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic, learned from the labelled documents that aren't held out."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -49,6 +59,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(scored, 0.5)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates, named by its smallest ``doc_id``."""
+    return similar_components(table(spark, folder, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark passages."""
     return contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -101,8 +101,7 @@ def line_keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataF
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), text_version(text).alias("version"), text)
-    firsts = with_first(keep(texts.mapInArrow(hashed, _LINES)), ["high", "low"], "id")
-    later = firsts.where(~same(F.col("id"), F.col("first")))
+    later = with_first(keep(texts.mapInArrow(hashed, _LINES)), ["high", "low"], "id", later_only=True)
     dropped = later.groupBy("id", "version").agg(
         F.max("n_lines").cast("bigint").alias("n_lines"), F.collect_set("position").alias("dropped")
     )

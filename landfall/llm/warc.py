@@ -169,7 +169,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     html = F.coalesce(F.col("html"), F.lit("")).alias("html")
     rows = pages.select(page_id, "url", html, F.sha1(html).alias("digest"))
     small = keep(rows.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", "digest"))
-    firsts = with_first(small, ["digest"], "page_id").where(~same(F.col("page_id"), F.col("first"))).distinct()
+    firsts = with_first(small, ["digest"], "page_id", later_only=True).distinct()
     p, f = rows.alias("p"), firsts.alias("f")
     repeats = same(F.col("p.page_id"), F.col("f.page_id")) & (F.col("p.digest") == F.col("f.digest"))
     marked = p.join(f, repeats, "left").select(
