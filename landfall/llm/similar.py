@@ -140,7 +140,8 @@ def _links(documents: DataFrame, groups: DataFrame, words_each: int, percent: in
             yield close()
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
-    members = texts.join(groups, "id").select(F.col("component").alias("group"), "id", "text")
+    # Always by shuffle: the groups grow with the documents, so a plan that fits small inputs would not last.
+    members = texts.join(groups.hint("merge"), "id").select(F.col("component").alias("group"), "id", "text")
     tasks = shuffle_partitions(documents)
     # Sorted by id as well, so that a group of any size is spread over several tasks.
     placed = members.repartitionByRange(tasks, "group", "id").sortWithinPartitions("group", "id")
