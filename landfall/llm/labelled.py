@@ -25,4 +25,5 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     draw = lambda seed: F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1_000_003)) / 1_000_003
     chosen = known.where(draw(1) < share)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return chosen.join(documents.select("doc_id", text), "doc_id").select("text", "label", draw(2).alias("part"))
+    # About ``rows`` ids and labels, so small at any size of the corpus.
+    return documents.select("doc_id", text).join(F.broadcast(chosen), "doc_id").select("text", "label", draw(2).alias("part"))
