@@ -11,7 +11,7 @@ shuffle by file, and a large file is read in parallel splits like any other scan
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,8 @@ def duplicate_landed_files(spark: SparkSession, objects: DataFrame, schema: T.St
         return spark.createDataFrame([], "bucket string, name string, row_count bigint, copy_of string, files_in_group bigint")
     keys = spark.createDataFrame(reader_names(spark, list(parts)), "uri string, file string")
     columns = [F.col(f"`{f.name}`") for f in schema.fields]
+    # Hashes pass over nulls, so where they stand is hashed too.
+    columns += [column.isNull() for column in columns]
     rows = read_parts(exact_names(spark), list(parts.values()), schema, source=True)
     prints = (
         rows.select(
@@ -71,13 +73,12 @@ def duplicate_landed_files(spark: SparkSession, objects: DataFrame, schema: T.St
         .groupBy("file")
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("h1").alias("s1"), F.sum("h2").alias("s2"))
     )
-    named = prints.join(keys, "file").join(checked.select("bucket", "name", "uri"), "uri")
+    named = keep(prints.join(keys, "file").join(checked.select("bucket", "name", "uri"), "uri"))
     fingerprint = ["row_count", "s1", "s2"]
-    group = Window.partitionBy(*fingerprint)
-    label = F.concat_ws("/", "bucket", "name")
-    return (
-        named.withColumn("files_in_group", F.count(F.lit(1)).over(group))
-        .withColumn("copy_of", F.min(label).over(group))
-        .filter(F.col("files_in_group") > 1)
-        .select("bucket", "name", "row_count", "copy_of", "files_in_group")
+    # Counted and joined back, so that a file copied very often is never gathered in one task.
+    groups = named.groupBy(*fingerprint).agg(
+        F.count(F.lit(1)).alias("files_in_group"), F.min(F.concat_ws("/", "bucket", "name")).alias("copy_of")
+    )
+    return named.join(groups.filter(F.col("files_in_group") > 1), fingerprint).select(
+        "bucket", "name", "row_count", "copy_of", "files_in_group"
     )

@@ -81,24 +81,23 @@ def misfiled_daily_files(requests: DataFrame, inventory: DataFrame) -> DataFrame
     A candidate is an inventory object in the same bucket, under the request's folder, whose file
     name (the last part of its name) holds the request's day as ``yyyy-MM-dd``: a retry folder,
     a copy such as ``... (1).parquet``, another suffix or another case.  Requests with no
-    candidate give no row.  The day is parsed from each object's name once and the two sides
-    meet on an equality of bucket, top folder and day, so no request is ever paired with every
-    object of its folder.
+    candidate give no row.  A name with several days is a candidate for each.  Every object is listed
+    under each folder above it, and the two sides meet on an equality of bucket, folder and day, so
+    no request is ever paired with objects of other folders.
     """
     missing = missing_daily_files(requests, inventory).join(
         expected_objects(requests).select("request_id", "folder"), "request_id"
     )
-    stamp = F.regexp_extract(F.substring_index("name", "/", -1), r"(\d{4}-\d{2}-\d{2})", 1)
-    candidates = inventory.select(
-        "bucket",
-        F.col("name").alias("found_name"),
-        F.col("size_bytes").alias("found_size"),
-        F.substring_index("name", "/", 1).alias("top_folder"),
-        F.try_to_date(F.when(stamp != "", stamp), "yyyy-MM-dd").alias("run_day"),
-    ).filter(F.col("run_day").isNotNull())
-    wanted = missing.withColumn("top_folder", F.substring_index("folder", "/", 1))
-    return (
-        wanted.join(candidates, ["bucket", "top_folder", "run_day"])
-        .filter(F.col("found_name").startswith(F.concat(F.col("folder"), F.lit("/"))))
-        .select("request_id", "run_day", "bucket", F.col("object_name").alias("expected_name"), "found_name", "found_size")
+    base = F.substring_index("name", "/", -1)
+    stamps = F.array_distinct(F.regexp_extract_all(base, F.lit(r"(?=(\d{4}-\d{2}-\d{2}))"), F.lit(1)))
+    days = inventory.select(
+        "bucket", F.col("name").alias("found_name"), F.col("size_bytes").alias("found_size"), F.explode(stamps).alias("stamp")
+    )
+    dated = days.withColumn("run_day", F.try_to_date("stamp", "yyyy-MM-dd")).filter(F.col("run_day").isNotNull()).drop("stamp")
+    depth = F.size(F.split("found_name", "/")) - 1
+    above = lambda k: F.array_join(F.slice(F.split("found_name", "/"), F.lit(1), k), "/")
+    folders = F.transform(F.sequence(F.lit(1), depth), above)
+    candidates = dated.filter(depth > 0).withColumn("folder", F.explode(folders))
+    return missing.join(candidates, ["bucket", "folder", "run_day"]).select(
+        "request_id", "run_day", "bucket", F.col("object_name").alias("expected_name"), "found_name", "found_size"
     )

@@ -13,11 +13,10 @@ only its own loads.  Physically the work is batched:
    no join, and no shuffle except for much-repeated objects, whose rows are spread round-robin
    over several tasks before the copies are made: every file is read once however often it is
    loaded.
-3. If that job fails (an object whose footer was fine but whose pages are not), the batch is
-   split in two and each half is retried, down to single objects, so one damaged file costs
-   ``log2(n)`` extra jobs instead of blocking the others.  When single objects keep failing and
-   none has loaded, the fault is taken to be the target's, and the load stops with that error
-   (nothing having been written) rather than failing every object one by one.
+3. If that job fails, its objects are read once more in full, without writing anything.  Objects
+   whose data is damaged fail; the others are appended again.  If all of them can be read, the
+   fault is the target's: the load raises, so that a stream retries the batch and no object is
+   ever given up for an outage.
 
 Only the loadable objects' URIs, copy counts and footer row counts reach the driver, because
 Spark's file reader must be handed its paths there; they arrive one partition at a time and are
@@ -30,7 +29,6 @@ from __future__ import annotations
 
 import datetime
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +36,7 @@ from pyspark.sql import functions as F
 from landfall.operators.audit import check_columns
 from landfall.session import exact_names, keep
 from landfall.sinks.targets import Target, as_target
+from landfall.sources.direct import damaged_objects
 from landfall.sources.footers import read_footers
 from landfall.sources.landed import Part, read_parts
 
@@ -54,37 +53,22 @@ BROADCAST_OUTCOMES = 50_000
 # file index nor a failed job's retry ever covers the whole landing at once.
 FILES_PER_JOB = 20_000
 
-# After this many objects have failed alone with none loaded, a load stops and raises.
-BLIND_FAILURES = 8
 
 
-
-@dataclass
-class _Progress:
-    loaded: int = 0
-    failed: int = 0
-
-
-def _append(exact: SparkSession, parts: list[Part], target: Target, failures: dict[str, str],
-            progress: _Progress | None = None) -> int:
-    """Append ``parts`` in one job; on failure split and retry, recording objects that still fail."""
-    progress = progress or _Progress()
-    rows = read_parts(exact, parts, target.schema)
+def _append(exact: SparkSession, parts: list[Part], target: Target, failures: dict[str, str]) -> int:
+    """Append ``parts`` in one job, without those found damaged; raises if the target is at fault."""
     expected = sum(p.num_rows * p.copies for p in parts)
     observation = Observation("load")
     try:
+        rows = read_parts(exact, parts, target.schema)
         target.append(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
-    except Exception as exc:
-        if len(parts) == 1:
-            progress.failed += 1
-            if progress.loaded == 0 and progress.failed >= BLIND_FAILURES:
-                raise RuntimeError("every object tried failed to load on its own; the target is likely at fault") from exc
-            failures[parts[0].uri] = str(exc).splitlines()[0][:500]
-            return 0
-        middle = len(parts) // 2
-        first = _append(exact, parts[:middle], target, failures, progress)
-        return first + _append(exact, parts[middle:], target, failures, progress)
-    progress.loaded += len(parts)
+    except Exception:
+        damaged = damaged_objects(exact, [p.uri for p in parts], target.schema.names)
+        if not damaged:
+            raise
+        failures.update(damaged)
+        sound = [p for p in parts if p.uri not in damaged]
+        return _append(exact, sound, target, failures) if sound else 0
     written = int(observation.get["rows"])
     if written != expected:
         log.warning("wrote %d rows where the footers promised %d", written, expected)
@@ -121,16 +105,15 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     finally:
         wanted.unpersist()
     failures: dict[str, str] = {}
-    progress = _Progress()
     chunk: list[Part] = []
     loadable = checked.filter(F.col("loadable")).select("uri", "copies", "stored_types", "num_rows")
     for r in loadable.toLocalIterator():
         chunk.append(Part(r["uri"], int(r["copies"]), tuple(r["stored_types"]), int(r["num_rows"])))
         if len(chunk) == FILES_PER_JOB:
-            _append(exact, chunk, target, failures, progress)
+            _append(exact, chunk, target, failures)
             chunk = []
     if chunk:
-        _append(exact, chunk, target, failures, progress)
+        _append(exact, chunk, target, failures)
     target.refresh(spark)
     finished = datetime.datetime.now(datetime.timezone.utc)
     failed = spark.createDataFrame(list(failures.items()), "uri string, load_detail string")

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.paths import literal_path
+from landfall.sources.direct import is_hidden, read_whole_objects
 
-# An object loaded this many times or more is spread over several tasks before its copies are
-# made, so that a much-repeated object does not write all of its copies from one task.
-HOT_COPIES = 32
+# Rows are spread over more tasks before their copies are made, so that a much-repeated object does
+# not write all of its copies from one task: one task for every this many copies of an object.
+COPIES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,11 @@ def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType, so
     the projection then widens with an ordinary cast, which is exact for every widening the
     audit accepts.
     """
-    copies, stored = parts[0].copies, parts[0].stored
+    stored = parts[0].stored
+    if is_hidden(parts[0].uri):
+        named = exact.createDataFrame([(p.uri,) for p in parts], "uri string")
+        rows = read_whole_objects(named, schema)
+        return _repeated(rows.withColumn("__source", F.lit(None).cast("string")) if source else rows, parts)
     read_ddl = ", ".join(f"`{f.name}` {t}" for f, t in zip(schema.fields, stored) if t is not None)
     scan = exact.read.schema(read_ddl).parquet(*[literal_path(p.uri) for p in parts])
     columns = [
@@ -50,9 +55,15 @@ def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType, so
     if source:
         columns.append(F.col("_metadata.file_path").alias("__source"))
     rows = scan.select(*columns)
-    if copies >= HOT_COPIES:
-        spread = min(copies // HOT_COPIES + 1, exact.sparkContext.defaultParallelism * 4)
-        rows = rows.repartition(max(2, spread))
+    return _repeated(rows, parts)
+
+
+def _repeated(rows: DataFrame, parts: list[Part]) -> DataFrame:
+    copies = parts[0].copies
+    if copies >= COPIES_PER_TASK:
+        # Never fewer tasks than files, or a group of many files would be squeezed into a few.
+        spread = len(parts) * (copies // COPIES_PER_TASK + 1)
+        rows = rows.repartition(min(spread, max(len(parts), 4 * rows.sparkSession.sparkContext.defaultParallelism)))
     if copies > 1:
         rows = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("__copy")
     return rows
@@ -64,9 +75,9 @@ def read_parts(exact: SparkSession, parts: list[Part], schema: T.StructType, sou
     With ``source`` a ``__source`` column names each row's file as Spark's reader does
     (``_metadata.file_path``, percent-encoded).
     """
-    groups: dict[tuple[int, tuple[str | None, ...]], list[Part]] = defaultdict(list)
+    groups: dict[tuple, list[Part]] = defaultdict(list)
     for part in parts:
-        groups[(part.copies, part.stored)].append(part)
+        groups[(part.copies, part.stored, is_hidden(part.uri))].append(part)
     frames = [_read_group(exact, members, schema, source) for members in groups.values()]
     rows = frames[0]
     for frame in frames[1:]:

@@ -5,9 +5,9 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from landfall import check_columns, landing_schema_audit, landing_schemas, object_row_counts, read_footers
+from landfall import check_columns, duplicate_landed_files, landing_schema_audit, landing_schemas, object_row_counts, read_footers
 from landfall.functions.paths import landing_uri
-from tests.fixtures import build_odd_landing
+from tests.fixtures import build_odd_landing, trip_rows, write_trips
 
 
 def _objects(spark, root, spec):
@@ -69,7 +69,6 @@ def test_schemas_and_counts(spark, scratch):
 
 
 def test_duplicate_files_found_by_content_not_name(spark, scratch):
-    from landfall import duplicate_landed_files
     from tests.fixtures import trip_rows, write_trips
 
     rows = trip_rows(30) + trip_rows(2)
@@ -88,3 +87,11 @@ def test_duplicate_files_found_by_content_not_name(spark, scratch):
         "d/day (1).parquet": (32, "b/d/day (1).parquet", 3),
         "d/retry/day+x.parquet": (32, "b/d/day (1).parquet", 3),
     }
+
+
+def test_files_that_differ_in_where_their_nulls_stand_are_no_duplicates(spark, scratch):
+    row = trip_rows(1)[0]
+    for name, values in (("a", {"trip_distance": None, "tip_amount": 3.0}), ("b", {"trip_distance": 3.0, "tip_amount": None})):
+        write_trips(f"{scratch}/bkt/{name}.parquet", [{**row, **values}])
+    objects = spark.createDataFrame([("bkt", f"{n}.parquet", f"{scratch}/bkt/{n}.parquet") for n in "ab"], "bucket string, name string, uri string")
+    assert duplicate_landed_files(spark, objects).collect() == []

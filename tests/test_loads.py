@@ -22,7 +22,7 @@ from landfall import (
     notification_load,
     repeat_notified_objects,
 )
-from tests.fixtures import build_odd_landing, corrupt_pages, plan_text, trip_rows, write_trips
+from tests.fixtures import SIX, build_odd_landing, corrupt_pages, plan_text, trip_rows, write_trips
 
 
 def target(scratch, table_name):
@@ -209,15 +209,15 @@ def test_missing_daily_files(spark):
 
 
 def test_much_repeated_object_is_spread_before_copying(spark, scratch, table_name):
-    from landfall.sources.landed import HOT_COPIES
+    from landfall.sources.landed import COPIES_PER_TASK
 
     path = write_trips(f"{scratch}/landing/b/hot.parquet", trip_rows(50))
     cold = write_trips(f"{scratch}/landing/b/cold.parquet", trip_rows(5, 100))
-    objects = spark.createDataFrame([(path, HOT_COPIES * 4), (cold, 2)], "uri string, copies int")
+    objects = spark.createDataFrame([(path, COPIES_PER_TASK * 4), (cold, 2)], "uri string, copies int")
     outcome = {r["uri"]: r for r in load_objects(spark, objects, target(scratch, table_name)).collect()}
     assert outcome[path]["rows_per_load"] == 50
     got = spark.table(table_name)
-    assert got.count() == 50 * HOT_COPIES * 4 + 10
+    assert got.count() == 50 * COPIES_PER_TASK * 4 + 10
     assert got.groupBy(*TRIP_COLUMNS).count().filter("count = 128").count() == 50
     assert len(set(r[0] for r in spark.read.parquet(f"{scratch}/target").select(F.input_file_name()).collect())) > 1
 
@@ -276,17 +276,54 @@ def test_every_accepted_widening_loads_exactly(spark, scratch, table_name):
     assert midnight.count() >= 1
 
 
-def test_a_failing_target_stops_the_load_instead_of_failing_every_file(spark, scratch, table_name):
-    from landfall.plans.files import BLIND_FAILURES
-
-    paths = [write_trips(f"{scratch}/landing/b/f{i}.parquet", trip_rows(2, 10 * i)) for i in range(BLIND_FAILURES + 4)]
+@pytest.mark.parametrize("files", [1, 12])
+def test_a_failing_target_stops_the_load_instead_of_failing_every_file(spark, scratch, table_name, files):
+    paths = [write_trips(f"{scratch}/landing/b/f{i}.parquet", trip_rows(2, 10 * i)) for i in range(files)]
     objects = spark.createDataFrame([(p, 1) for p in paths], "uri string, copies int")
     broken = ConnectorTarget("no.such.connector.format", {"path": f"{scratch}/external"})
-    with pytest.raises(RuntimeError, match="target is likely at fault"):
+    with pytest.raises(Exception, match="no.such.connector.format"):
         load_objects(spark, objects, broken)
     assert not os.path.exists(f"{scratch}/external")
 
 
+def test_many_damaged_files_never_stop_the_good_ones(spark, scratch, table_name):
+    bad = [write_trips(f"{scratch}/landing/b/a{i}.parquet", trip_rows(50, 10 * i)) for i in range(9)]
+    for path in bad:
+        corrupt_pages(path)
+    good = [write_trips(f"{scratch}/landing/b/z{i}.parquet", trip_rows(4, 10 * i)) for i in range(3)]
+    objects = spark.createDataFrame([(p, 1) for p in bad + good], "uri string, copies int")
+    outcome = {r["uri"]: r["status"] for r in load_objects(spark, objects, target(scratch, table_name)).collect()}
+    assert outcome == {p: "failed" for p in bad} | {p: "loaded" for p in good}
+    assert spark.table(table_name).count() == 12
+
+
+def test_hidden_names_load_when_they_are_asked_for(spark, scratch, table_name):
+    path = write_trips(f"{scratch}/landing/b/_late.parquet", trip_rows(7))
+    plain = write_trips(f"{scratch}/landing/b/plain.parquet", trip_rows(7))
+    report = load_objects(spark, spark.createDataFrame([(path, 2), (plain, 1)], "uri string, copies int"), target(scratch, table_name))
+    assert {(r["uri"], r["rows_per_load"]) for r in report.collect()} == {(path, 7), (plain, 7)}
+    assert spark.table(table_name).count() == 21
+    assert spark.table(table_name).distinct().count() == spark.read.parquet(plain).select(SIX).distinct().count()
+
+
+def test_many_files_with_many_copies_keep_their_tasks(spark, scratch):
+    from landfall.schema import TRIP_SCHEMA
+    from landfall.session import exact_names
+    from landfall.sources.landed import Part, read_parts
+
+    paths = [write_trips(f"{scratch}/landing/b/f{i}.parquet", trip_rows(2, i)) for i in range(20)]
+    stored = tuple(f.dataType.simpleString() for f in TRIP_SCHEMA.fields)
+    assert read_parts(exact_names(spark), [Part(p, 40, stored, 2) for p in paths], TRIP_SCHEMA).rdd.getNumPartitions() >= 20
+
+
+def test_misfiled_files_are_found_under_every_day_in_their_name(spark):
+    from landfall import misfiled_daily_files
+
+    name = "depot-1/retry/yellow_tripdata_2024-01-16_to_2024-01-20.parquet"
+    inventory = spark.createDataFrame([("bkt", name, 1), ("bkt", f"other/{name}", 1)], "bucket string, name string, size_bytes bigint")
+    assert sorted(r["request_id"] for r in misfiled_daily_files(_requests(spark), inventory).collect()) == [3, 4]
+
+
 def test_misfiled_daily_files_point_at_where_the_day_went(spark):
     from landfall import misfiled_daily_files
 
