@@ -4,7 +4,7 @@
 2. Min-hash keys propose groups: two documents at the threshold miss each other with a chance below one in
    a billion, fewer the more alike they are.
 3. Each proposed group is searched exactly with a signature tree.  Large groups are cut into blocks;
-   documents that their own block doesn't settle visit the other blocks of the group.
+   documents that their own block doesn't settle are compared with the whole group.
 """
 
 from __future__ import annotations
@@ -147,17 +147,20 @@ def _links(documents: DataFrame, groups: DataFrame, words_each: int, percent: in
     placed = members.repartitionByRange(tasks, "group", "id").sortWithinPartitions("group", "id")
     found = keep(placed.mapInArrow(search, _MEMBERS))
     links = found.where("id != other").select("id", "other")
-    large = keep(found.groupBy("group").agg(F.collect_set("block").alias("blocks")).where(F.size("blocks") > 1))
+    large = keep(found.groupBy("group").agg(F.count("*").alias("size"), F.min("block").alias("a"), F.max("block").alias("b"))
+                 .where("a != b").select("group", F.ceil(F.col("size") / block_documents).alias("parts")))
     if large.isEmpty():
         return links
-    return _visits(texts, found, large, links, words_each, percent)
+    return _visits(texts, found, large, links, words_each, percent, block_documents)
 
 
-def _visits(texts: DataFrame, found: DataFrame, large: DataFrame, links: DataFrame, words_each: int, percent: int) -> DataFrame:
+def _visits(texts: DataFrame, found: DataFrame, large: DataFrame, links: DataFrame, words_each: int, percent: int,
+            block_documents: int) -> DataFrame:
     """``links`` and those between the blocks of ``large`` groups.
 
-    Each block has a main component.  One document of it, and every document outside it, visits the group's other
-    blocks.  If main components of a group are still apart then, all their documents visit.
+    Each block has a main component.  One document of it, and every document outside it, is a guest that is compared
+    with all documents of the group.  If main components of a group are still apart then, all their documents are.
+    Guests and residents meet in parts of about ``block_documents`` of each, as many as the group's size asks for.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +186,15 @@ def _visits(texts: DataFrame, found: DataFrame, large: DataFrame, links: DataFra
     members = keep(found.join(large, "group"))
 
     def visit(guests: DataFrame) -> DataFrame:
-        going = guests.select("id", "block", F.explode("blocks").alias("to")).where("block != to").select("id", F.col("to").alias("block"), F.lit(False).alias("resident"))
-        there = members.select("id", "block", F.lit(True).alias("resident"))
-        rows = going.union(there).join(texts, "id").select("block", "resident", "id", "text")
+        tables = guests.groupBy("group").agg(F.ceil(F.count("*") / block_documents).alias("tables"))
+        spot = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        invited = guests.join(tables, "group").select(
+            "id", "group", every("parts").alias("part"), spot("tables").alias("table"), F.lit(False).alias("resident"))
+        there = members.join(tables, "group").select(
+            "id", "group", spot("parts").alias("part"), every("tables").alias("table"), F.lit(True).alias("resident"))
+        meeting = F.struct("group", "part", "table").alias("block")
+        rows = invited.union(there).join(texts, "id").select(F.to_json(meeting).alias("block"), "resident", "id", "text")
         placed = rows.repartition(shuffle_partitions(rows), "block").sortWithinPartitions("block", "resident", "id")
         return keep(placed.mapInArrow(compare, "id bigint, other bigint"))
 
