@@ -44,17 +44,11 @@ log = logging.getLogger(__name__)
 
 LOADED, FAILED = "loaded", "failed"
 
-# Outcomes of at most this many objects (each under about 800 bytes: a URI, short texts and an
-# exception text of at most 500 characters) are broadcast to the joins that report them; beyond it
-# those joins shuffle, with adaptive execution splitting skewed keys.
-BROADCAST_OUTCOMES = 50_000
-
 # Loadable objects are appended in jobs of at most this many files, so that neither the driver's
 # file index nor a failed job's retry ever covers the whole landing at once.
 FILES_PER_JOB = 20_000
 
 
-
 def _append(exact: SparkSession, parts: list[Part], target: Target, failures: dict[str, str]) -> int:
     """Append ``parts`` in one job, without those found damaged; raises if the target is at fault."""
     expected = sum(p.num_rows * p.copies for p in parts)
@@ -87,9 +81,7 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     is read.  Returns, per ``uri``: ``status`` (``loaded`` or ``failed``), ``rows_per_load`` (rows
     one load of it appended, 0 when failed), ``error`` (a fixed message, NULL exactly when loaded)
     ``detail`` (the underlying exception text, when there is one) and ``loaded_at`` (when the
-    appends ended, NULL when failed).  The outcome carries a
-    broadcast hint when it covers at most ``BROADCAST_OUTCOMES`` objects, so that joining it back
-    to notifications or requests does not shuffle them.
+    appends ended, NULL when failed).
     """
     target = as_target(target)
     target.prepare(spark)
@@ -118,8 +110,8 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
     finished = datetime.datetime.now(datetime.timezone.utc)
     failed = spark.createDataFrame(list(failures.items()), "uri string, load_detail string")
     loaded = F.col("loadable") & F.col("load_detail").isNull()
-    outcome = (
-        checked.join(F.broadcast(failed), "uri", "left")
+    return (
+        checked.join(failed, "uri", "left")
         .select(
             "uri",
             F.when(loaded, F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("status"),
@@ -132,4 +124,3 @@ def load_objects(spark: SparkSession, objects: DataFrame, target: "Target | str"
             F.when(loaded, F.lit(finished)).cast("timestamp").alias("loaded_at"),
         )
     )
-    return F.broadcast(outcome) if count <= BROADCAST_OUTCOMES else outcome

@@ -103,7 +103,8 @@ def keep(df: DataFrame) -> DataFrame:
     return written
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as it names it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -111,11 +112,11 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def marker_exists(spark: SparkSession, path: str) -> bool:
     """Whether the marker file ``path`` exists (one metadata call to its file system)."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create the empty marker file ``path``."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     fs.create(hpath, True).close()

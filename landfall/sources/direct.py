@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall import schema as _schema
 from landfall.schema import type_name, widens_losslessly
-from landfall.sources.footers import _open, _spark_type
+from landfall.sources.footers import WatchedFile, _open, _spark_type
 
 # Runs inside tasks; its code is shipped with them, as that of the footer reader.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,30 +28,13 @@ class DamagedObject(Exception):
     """The object's bytes were read but are not the Parquet data its footer promises."""
 
 
-class _Watched:
-    """A file that remembers whether reading it from storage failed."""
-
-    def __init__(self, file):
-        self.file, self.error = file, None
-
-    def read(self, size: int = -1) -> bytes:
-        try:
-            return self.file.read(None if size < 0 else size)
-        except Exception as error:
-            self.error = error
-            raise
-
-    def __getattr__(self, name: str):
-        return getattr(self.file, name)
-
-
 def object_batches(uri: str, columns: list[str] | None = None) -> Iterator:
     """The object's rows as Arrow batches of those ``columns`` it has; raises :class:`DamagedObject` for bad data."""
     import pyarrow.parquet as pq
 
     filesystem, path = _open(uri)
     with filesystem.open_input_file(path) as file:
-        watched = _Watched(file)
+        watched = WatchedFile(file)
         try:
             parquet = pq.ParquetFile(watched)
             names = None if columns is None else [c for c in columns if c in parquet.schema_arrow.names]

@@ -41,31 +41,59 @@ FOOTER_FIELDS = [
     T.StructField("footer_detail", T.StringType()),
 ]
 
-# Longest exception text kept per object, so that a table of outcomes stays small.
-DETAIL_CHARS = 500
-
 # Hadoop scheme names and the Arrow file systems that read the same stores.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gcs": "gs", "abfss": "abfs"}
 
 
-def _open(uri: str):
-    """An Arrow file system and path for ``uri``, taking the path literally (no percent-decoding)."""
-    from pyarrow import fs
+class WatchedFile:
+    """A file that remembers whether reading it from storage failed."""
+
+    def __init__(self, file):
+        self.file, self.error = file, None
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self.file.read(None if size < 0 else size)
+        except Exception as error:
+            self.error = error
+            raise
+
+    def __getattr__(self, name: str):
+        return getattr(self.file, name)
+
+
+def store_and_path(uri: str) -> tuple[str | None, str]:
+    """The URI of the store that holds ``uri`` (None for local files) and the path by which Arrow names it there.
 
+    The path is taken literally, with no percent-decoding.
+    """
     if uri.startswith("file:"):
         path = uri[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
-        return fs.LocalFileSystem(), path
+        return None, path
     if "://" not in uri:
-        return fs.LocalFileSystem(), uri
+        return None, uri
     scheme, rest = uri.split("://", 1)
     authority, _, key = rest.partition("/")
     scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    filesystem, _ = fs.FileSystem.from_uri(f"{scheme}://{unquote(authority)}")
+    store = f"{scheme}://{unquote(authority)}"
     if scheme == "hdfs":
-        return filesystem, "/" + key
-    return filesystem, f"{authority}/{key}"
+        return store, f"/{key}"
+    # Azure names the account after the container: container@account.host.
+    bucket = authority.partition("@")[0] if scheme == "abfs" else authority
+    return store, f"{bucket}/{key}"
+
+
+def _open(uri: str, clients: dict | None = None):
+    """An Arrow file system and path for ``uri``; ``clients`` keeps one file system per store for further calls."""
+    from pyarrow import fs
+
+    store, path = store_and_path(uri)
+    clients = {} if clients is None else clients
+    if store not in clients:
+        clients[store] = fs.LocalFileSystem() if store is None else fs.FileSystem.from_uri(store)[0]
+    return clients[store], path
 
 
 def _spark_type(arrow_type, physical: str | None = None) -> str:
@@ -117,10 +145,10 @@ def _spark_type(arrow_type, physical: str | None = None) -> str:
     return f"unsupported:{arrow_type}"
 
 
-def inspect_object(uri: str) -> dict:
-    """Footer facts of one object; never raises, so one bad object cannot fail its task.
+def inspect_object(uri: str, clients: dict | None = None) -> dict:
+    """Footer facts of one object, whose damage or absence is an outcome; errors of the storage are raised.
 
-    ``footer_error`` is a fixed message naming the kind of failure; ``footer_detail`` carries the
+    A raised error fails the task, so that Spark tries again and no object is given up for an outage.  ``footer_error`` is a fixed message naming the kind of failure; ``footer_detail`` carries the
     URI and the underlying exception text.
     """
     import pyarrow.parquet as pq
@@ -131,11 +159,12 @@ def inspect_object(uri: str) -> dict:
         "columns": None, "footer_error": None, "footer_detail": None,
     }
     try:
-        filesystem, path = _open(uri)
-        info = filesystem.get_file_info(path)
-    except Exception as exc:
-        out["footer_error"], out["footer_detail"] = "object cannot be opened", f"{uri}: {exc}"[:DETAIL_CHARS]
+        filesystem, path = _open(uri, clients)
+    except ValueError as exc:
+        # No store can be meant by such a URI.
+        out["footer_error"], out["footer_detail"] = "object cannot be opened", f"{uri}: {exc}"
         return out
+    info = filesystem.get_file_info(path)
     if info.type == fs.FileType.NotFound:
         out["footer_error"], out["footer_detail"] = "object not found", uri
         return out
@@ -146,18 +175,21 @@ def inspect_object(uri: str) -> dict:
     if info.size == 0:
         out["footer_error"], out["footer_detail"] = "zero-byte object", uri
         return out
-    try:
-        with filesystem.open_input_file(path) as handle:
-            parquet = pq.ParquetFile(handle)
+    with filesystem.open_input_file(path) as handle:
+        watched = WatchedFile(handle)
+        try:
+            parquet = pq.ParquetFile(watched)
             metadata, arrow_schema = parquet.metadata, parquet.schema_arrow
             physical = {}
             for i in range(metadata.num_columns):
                 column = metadata.schema.column(i)
                 if "." not in column.path:
                     physical[column.path] = column.physical_type
-    except Exception as exc:
-        out["footer_error"], out["footer_detail"] = "not a readable Parquet file", f"{uri}: {exc}"[:DETAIL_CHARS]
-        return out
+        except Exception as exc:
+            if watched.error is not None:
+                raise watched.error from exc
+            out["footer_error"], out["footer_detail"] = "not a readable Parquet file", f"{uri}: {exc}"
+            return out
     out["is_parquet"] = True
     out["num_rows"] = metadata.num_rows
     out["columns"] = [
@@ -212,10 +244,11 @@ def read_footers(
             )
         )
         types = [pa.bool_(), pa.int64(), pa.bool_(), pa.int64(), column_type, pa.string(), pa.string()]
+        clients: dict = {}
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 uris = batch.column(uri_col).to_pylist()
-                facts = list(pool.map(lambda u: inspect_object(u) if u is not None else {"footer_error": "no URI"}, uris))
+                facts = list(pool.map(lambda u: inspect_object(u, clients) if u is not None else {"footer_error": "no URI"}, uris))
                 arrays = list(batch.columns)
                 for name, typ in zip(field_names, types):
                     arrays.append(pa.array([f.get(name) for f in facts], type=typ))

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.plans.notifications import notification_load
-from landfall.plans.report import append_report
-from landfall.session import marker_exists, write_marker
-from landfall.streaming.arrival import batch_marker
 from landfall.sinks.targets import Target, as_target
+from landfall.streaming.once import load_once
 
 
 def notification_stream_load(
@@ -31,27 +29,23 @@ def notification_stream_load(
     message queue, or notification files landing in a folder).  Each micro-batch runs
     ``notification_load``: one load per notification row, failures reported and never blocking
     the others.  The micro-batch is persisted while it is used, so the source is read once.  Progress is recorded in ``checkpoint``, so a restart never takes a committed
-    micro-batch again; a batch whose report was committed is skipped on replay.
+    micro-batch again, and a replayed one adds no row to a Parquet table twice (see ``landfall.streaming.once``).
     """
     target = as_target(target)
     target.prepare(spark)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        marker = batch_marker(checkpoint, batch_id)
-        if marker_exists(spark, marker):
-            return
         notices = batch.persist()
-        try:
-            report = notification_load(session, notices, target, mount, scheme).select(
+
+        def load(into: Target) -> DataFrame:
+            return notification_load(batch.sparkSession, notices, into, mount, scheme).select(
                 F.lit(checkpoint).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"), "*"
             )
-            append_report(report, report_table, report_location)
+
+        try:
+            load_once(spark, checkpoint, batch_id, target, report_table, report_location, load)
         finally:
             notices.unpersist()
-        write_marker(spark, marker)
-        target.refresh(spark)
-        spark.catalog.refreshTable(report_table)
 
     writer = notifications.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     if available_now:

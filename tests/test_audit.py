@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from landfall import check_columns, duplicate_landed_files, landing_schema_audit, landing_schemas, object_row_counts, read_footers
@@ -95,3 +96,32 @@ def test_files_that_differ_in_where_their_nulls_stand_are_no_duplicates(spark, s
         write_trips(f"{scratch}/bkt/{name}.parquet", [{**row, **values}])
     objects = spark.createDataFrame([("bkt", f"{n}.parquet", f"{scratch}/bkt/{n}.parquet") for n in "ab"], "bucket string, name string, uri string")
     assert duplicate_landed_files(spark, objects).collect() == []
+
+
+def test_paths_within_each_kind_of_store():
+    from landfall.sources.footers import store_and_path
+
+    assert store_and_path("gs://bkt/a b/x%20[1].parquet") == ("gs://bkt", "bkt/a b/x%20[1].parquet")
+    assert store_and_path("s3a://bkt/x.parquet") == ("s3://bkt", "bkt/x.parquet")
+    assert store_and_path("hdfs://name:8020/d/x.parquet") == ("hdfs://name:8020", "/d/x.parquet")
+    assert store_and_path("abfss://box@account.dfs.core.windows.net/d/x.parquet") == (
+        "abfs://box@account.dfs.core.windows.net", "box/d/x.parquet")
+    assert store_and_path("file:///d/x.parquet") == (None, "/d/x.parquet")
+    assert store_and_path("/d/x.parquet") == (None, "/d/x.parquet")
+
+
+def test_an_error_of_the_storage_is_raised_and_damage_is_an_outcome(scratch):
+    from pyarrow import fs
+
+    from landfall.sources.footers import inspect_object
+
+    with open(f"{scratch}/damaged.parquet", "wb") as file:
+        file.write(b"no parquet at all")
+
+    class Away:
+        def get_file_info(self, path):
+            raise TimeoutError("storage timed out")
+
+    assert inspect_object(f"{scratch}/damaged.parquet", {None: fs.LocalFileSystem()})["footer_error"] == "not a readable Parquet file"
+    with pytest.raises(TimeoutError):
+        inspect_object(f"{scratch}/damaged.parquet", {None: Away()})
