@@ -11,16 +11,19 @@ from landfall.functions.paths import dated_file_name, landing_uri, literal_path,
 from landfall.operators.audit import check_columns, landing_schema_audit, landing_schemas, object_row_counts
 from landfall.operators.duplicates import duplicate_landed_files
 from landfall.operators.inspection import describe_schema, preview, row_count, row_counts
+from landfall.operators.inventory import inventory_drift
 from landfall.operators.projection import MissingColumnsError, project_columns
 from landfall.plans.batch import batch_pipeline, daily_load
 from landfall.plans.daily import daily_backfill, expected_objects, misfiled_daily_files, missing_daily_files
 from landfall.plans.files import load_objects
+from landfall.plans.history import catch_up_load, finished_loads, load_latency
 from landfall.plans.notifications import load_reconciliation, notification_load, repeat_notified_objects
 from landfall.schema import TRIP_COLUMNS, TRIP_SCHEMA, widens_losslessly
 from landfall.sinks.connector import connector_sink
 from landfall.sinks.tables import AppendRefusedError, append_table, create_table_if_needed
 from landfall.sinks.targets import ConnectorTarget, TableTarget
 from landfall.sources.footers import read_footers
+from landfall.sources.listing import list_objects
 from landfall.sources.parquet import scan_dated_file, scan_parquet
 from landfall.streaming.arrival import arrival_file_listing, arrival_pipeline, drain, file_arrival_stream
 from landfall.streaming.notifications import notification_stream_load
@@ -36,6 +39,7 @@ __all__ = [
     "arrival_file_listing",
     "arrival_pipeline",
     "batch_pipeline",
+    "catch_up_load",
     "check_columns",
     "connector_sink",
     "create_table_if_needed",
@@ -47,10 +51,14 @@ __all__ = [
     "duplicate_landed_files",
     "expected_objects",
     "file_arrival_stream",
+    "finished_loads",
+    "inventory_drift",
     "landing_schema_audit",
     "landing_schemas",
     "landing_uri",
     "literal_path",
+    "list_objects",
+    "load_latency",
     "load_objects",
     "load_reconciliation",
     "misfiled_daily_files",
