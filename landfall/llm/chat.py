@@ -25,6 +25,9 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: How the rank file's vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The splitting pattern gives up on white space of about a million characters, so long runs are encoded in parts.
+_LONG_SPACE = re.compile(r"(\s{1000})")
+
 TOKENS = "conv_id bigint, place bigint, turn bigint, role string, first_token bigint, token_ids array<int>, loss_mask array<boolean>"
 
 
@@ -47,9 +50,13 @@ class Vocabulary:
         marks = {TURN: self.turn, TEXT: self.text, END: self.end}
         self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=marks)
 
+    def encode(self, text: str) -> list[int]:
+        """The token ids of ``text``, with whatever looks like a control mark escaped."""
+        return [token for part in _LONG_SPACE.split(escape(text)) for token in self.encoding.encode_ordinary(part)]
+
     def encode_turn(self, role: str, text: str, learn: bool) -> tuple[np.ndarray, np.ndarray]:
         """A turn's token ids, and which of them count for the loss: the content's, if ``learn``."""
-        role_ids, text_ids = self.encoding.encode_ordinary(escape(role)), self.encoding.encode_ordinary(escape(text))
+        role_ids, text_ids = self.encode(role), self.encode(text)
         ids = np.array([self.turn, *role_ids, self.text, *text_ids, self.end], dtype=np.int32)
         # +1 where the content begins and -1 behind its end: the running sum is the mask.
         steps = np.zeros(len(ids) + 1, dtype=np.int8)

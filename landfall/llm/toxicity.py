@@ -40,7 +40,8 @@ FEATURES = ["hit_rate", "log_hits", "distinct_hits", "hit_weight", "near_second_
             "exclamation_rate", "punctuation_rate", "log_words"]
 
 _WORD = re.compile(r"[^\W_]+(?:[@$!*][^\W_]+)*")
-_DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*]+[^\W\d_]+")
+# Begins at the start of a run of letters only, so that a very long run is read once.
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$!*]++[^\W\d_]++")
 
 
 def terms(words: set[str]) -> set[str]:

@@ -60,3 +60,9 @@ def test_conversations_read_back_from_their_tokens(spark, ranks):
 def test_empty_table(spark, ranks):
     table = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert conversation_digests(read_back(format_turns(table, ranks), ranks)).collect() == []
+
+
+def test_very_long_runs_of_white_space_survive(ranks):
+    vocabulary = Vocabulary(ranks)
+    for text in (" " * 2_000_000, "x" + "\n " * 600_000 + "y"):
+        assert vocabulary.decode_turn(vocabulary.encode_turn("user", text, True)[0]) == ("user", text)

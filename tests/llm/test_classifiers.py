@@ -75,3 +75,7 @@ def test_neighbours_vote_as_in_a_plain_search():
 def test_features_see_through_disguised_spelling():
     plain, disguised = (text_features(f"you are a {word} indeed", {"snargle": 2.0}) for word in ("snargle", "sn@rgl3"))
     assert plain[0] == disguised[0] == 0.2 and plain[5] == 0 and disguised[5] > 0
+
+
+def test_a_text_of_one_endless_word_is_measured():
+    assert text_features("a" * 2_000_000, {})[5] == 0
