@@ -14,6 +14,7 @@ from landfall.operators.inspection import describe_schema, preview, row_count, r
 from landfall.operators.inventory import inventory_drift
 from landfall.operators.projection import MissingColumnsError, project_columns
 from landfall.plans.batch import batch_pipeline, daily_load
+from landfall.plans.compaction import compact_table
 from landfall.plans.daily import daily_backfill, expected_objects, misfiled_daily_files, missing_daily_files
 from landfall.plans.files import load_objects
 from landfall.plans.history import catch_up_load, finished_loads, load_latency
@@ -27,6 +28,7 @@ from landfall.sources.listing import list_objects
 from landfall.sources.parquet import scan_dated_file, scan_parquet
 from landfall.streaming.arrival import arrival_file_listing, arrival_pipeline, drain, file_arrival_stream
 from landfall.streaming.notifications import notification_stream_load
+from landfall.streaming.summary import summarise_arrivals
 
 __all__ = [
     "AppendRefusedError",
@@ -41,6 +43,7 @@ __all__ = [
     "batch_pipeline",
     "catch_up_load",
     "check_columns",
+    "compact_table",
     "connector_sink",
     "create_table_if_needed",
     "daily_backfill",
@@ -76,5 +79,6 @@ __all__ = [
     "row_counts",
     "scan_dated_file",
     "scan_parquet",
+    "summarise_arrivals",
     "widens_losslessly",
 ]

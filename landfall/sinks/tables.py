@@ -37,6 +37,15 @@ def create_table_if_needed(spark: SparkSession, table: str, schema: T.StructType
     return True
 
 
+def parquet_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder of an unpartitioned Parquet table; None for any other table."""
+    # The table's own facts come after its columns, so they win over columns of the same name.
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if (facts.get("Provider") or "").lower() != "parquet" or "# Partition Information" in facts:
+        return None
+    return facts["Location"].rstrip("/")
+
+
 def check_append(df: DataFrame, target: T.StructType) -> None:
     """Raise ``AppendRefusedError`` unless ``df`` has exactly the target's columns, each widenable."""
     names = [f.name for f in target.fields]
