@@ -10,11 +10,14 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.session import keep
+
 WINDOW_WORDS = 13
 #: Benchmark text sent to the executors at once; a larger benchmark is searched for in several passes.
 BLOCK_BYTES = 32 << 20
@@ -22,7 +25,7 @@ BLOCK_BYTES = 32 << 20
 # Lower-cases A-Z and blanks every ASCII character that is not a letter or digit.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
-FOUND = "doc_id bigint, n_words bigint, spans array<struct<start: int, stop: int>>, items array<string>"
+FOUND = "row bigint, doc_id bigint, n_words bigint, spans array<struct<start: int, stop: int>>, items array<string>"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -90,10 +93,11 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> It
 def find_passages(documents: DataFrame, items: list[tuple[str, str]], window_words: int = WINDOW_WORDS) -> DataFrame:
     """Where each document repeats one of ``items``: one row a document, with the columns of :data:`FOUND`.
 
+    ``documents`` has ``row``, a key that comes back as it is, ``doc_id`` and ``text``.
     ``spans`` are the word ranges covered by windows of any item, merged where they meet, and ``items`` the
     ids of the items found.  Null and empty texts have no words and no spans.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    documents = documents.select("row", F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     shared = documents.sparkSession.sparkContext.broadcast(items)
     tables: list[list[WindowSearch]] = []
 
@@ -103,7 +107,7 @@ def find_passages(documents: DataFrame, items: list[tuple[str, str]], window_wor
         span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
             sizes, spans, found = [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(2).to_pylist():
                 words = split_words(text)
                 hits, ids = [], set()
                 for table in tables[0]:
@@ -114,8 +118,9 @@ def find_passages(documents: DataFrame, items: list[tuple[str, str]], window_wor
                 spans.append([{"start": a, "stop": b} for a, b in merge_spans(hits)])
                 found.append(sorted(ids))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(found, pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "spans", "items"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(spans, span),
+                 pa.array(found, pa.list_(pa.string()))],
+                names=["row", "doc_id", "n_words", "spans", "items"])
 
     return documents.mapInArrow(search, FOUND)
 
@@ -141,16 +146,21 @@ def contamination(documents: DataFrame, benchmark: DataFrame, words_per_hit: int
     A document is contaminated when at least one in ``words_per_hit`` of its words lies in a passage of
     ``window_words`` consecutive words of an item (or in a whole shorter item).  ``items_sha256`` is the digest of the
     sorted ids of the items found, joined by commas.  Items without id or text are passed over.  A benchmark
-    larger than ``block_bytes`` takes several passes; rows are then put together by ``doc_id``, which must be
-    unique in that case.
+    larger than ``block_bytes`` takes several passes over the documents, which are written to the checkpoint folder for that.
     """
-    passes = [find_passages(documents, items, window_words) for items in benchmark_blocks(benchmark, block_bytes)]
-    found = passes[0] if passes else find_passages(documents, [], window_words)
-    if len(passes) > 1:
-        for more in passes[1:]:
-            found = found.unionByName(more)
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    blocks = benchmark_blocks(benchmark, block_bytes)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        found = find_passages(rows, first, window_words)
+    else:
+        # Written once, so that every pass sees the same keys: ids may be null or repeated.
+        rows = keep(rows)
+        found = find_passages(rows, first, window_words)
+        for items in chain([second], blocks):
+            found = found.unionByName(find_passages(rows, items, window_words))
+        found = found.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,10 +41,9 @@ def test_matches_a_plain_search(spark):
     table = documents_frame(spark, documents)
     assert Counter(map(tuple, contamination(table, frame).collect())) == by_hand(documents, benchmark)
 
-    unique = [d for d in documents if d[0] is not None and d[0] != 4]
-    table = documents_frame(spark, unique)
-    in_passes = contamination(table, frame, block_bytes=300)
-    assert Counter(map(tuple, in_passes.collect())) == by_hand(unique, benchmark)
+    documents += [(None, documents[-1][1], None), (None, "nothing to find", None)]
+    in_passes = contamination(documents_frame(spark, documents), frame, block_bytes=300)
+    assert Counter(map(tuple, in_passes.collect())) == by_hand(documents, benchmark)
 
 
 def test_empty_tables(spark):
