@@ -28,17 +28,40 @@ class DamagedObject(Exception):
     """The object's bytes were read but are not the Parquet data its footer promises."""
 
 
+def _with_instants(kind, physical: Iterator[str]):
+    """The Arrow type ``kind`` with INT96 time stamps, which are instants, in UTC; ``physical`` has the type of each leaf."""
+    import pyarrow as pa
+    import pyarrow.types as pt
+
+    if pt.is_struct(kind):
+        return pa.struct([f.with_type(_with_instants(f.type, physical)) for f in kind])
+    if pt.is_map(kind):
+        return pa.map_(_with_instants(kind.key_type, physical), _with_instants(kind.item_type, physical))
+    if pt.is_list(kind) or pt.is_large_list(kind):
+        make = pa.list_ if pt.is_list(kind) else pa.large_list
+        return make(kind.value_field.with_type(_with_instants(kind.value_type, physical)))
+    return pa.timestamp("us", "UTC") if next(physical) == "INT96" else kind
+
+
 def object_batches(uri: str, columns: list[str] | None = None) -> Iterator:
-    """The object's rows as Arrow batches of those ``columns`` it has; raises :class:`DamagedObject` for bad data."""
+    """The object's rows as Arrow batches of those ``columns`` it has; raises :class:`DamagedObject` for bad data.
+
+    INT96 time stamps come as instants in microseconds, as Spark's reader presents them.
+    """
+    import pyarrow as pa
     import pyarrow.parquet as pq
 
     filesystem, path = _open(uri)
     with filesystem.open_input_file(path) as file:
         watched = WatchedFile(file)
         try:
-            parquet = pq.ParquetFile(watched)
+            parquet = pq.ParquetFile(watched, coerce_int96_timestamp_unit="us")
             names = None if columns is None else [c for c in columns if c in parquet.schema_arrow.names]
-            yield from parquet.iter_batches(columns=names)
+            physical = [parquet.schema.column(k).physical_type for k in range(parquet.metadata.num_columns)]
+            leaves = iter(physical)
+            types = {f.name: _with_instants(f.type, leaves) for f in parquet.schema_arrow} if "INT96" in physical else {}
+            for batch in parquet.iter_batches(columns=names):
+                yield batch.cast(pa.schema([f.with_type(types[f.name]) for f in batch.schema])) if types else batch
         except Exception as error:
             if watched.error is not None:
                 raise watched.error from error
