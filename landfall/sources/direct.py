@@ -95,12 +95,14 @@ def damaged_objects(spark: SparkSession, uris: list[str], columns: list[str]) ->
     return {r["uri"]: r["reason"] for r in listed.mapInArrow(check, "uri string, reason string").collect()}
 
 
-def read_whole_objects(objects: DataFrame, schema: T.StructType) -> DataFrame:
+def read_whole_objects(objects: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
     """Every row of the objects in column ``uri``, as ``schema``; an object that can't be read whole gives no rows.
 
     Columns match by exact name; those an object lacks are null.  An object that stores a type which doesn't
     fit ``schema`` without loss gives no rows either.  Each object is read once to check it and again for its
     rows, so that none is ever held in memory or delivered in part.
+
+    With ``strict`` such an object fails the job instead, as it does in Spark's reader, and objects are read once.
     """
     wanted = to_arrow_schema(schema)
     target = {f.name: type_name(f.dataType) for f in schema.fields}
@@ -118,6 +120,12 @@ def read_whole_objects(objects: DataFrame, schema: T.StructType) -> DataFrame:
 
         for batch in batches:
             for uri in batch.column("uri").to_pylist():
+                if strict:
+                    for rows in object_batches(uri, wanted.names):
+                        if not fits(rows):
+                            raise TypeError(f"{uri}: stored types don't fit {target}")
+                        yield fitted(rows)
+                    continue
                 try:
                     if not all(fits(rows) and fitted(rows) for rows in object_batches(uri, wanted.names)):
                         continue

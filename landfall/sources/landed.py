@@ -44,7 +44,7 @@ def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType, so
     stored = parts[0].stored
     if is_hidden(parts[0].uri):
         named = exact.createDataFrame([(p.uri,) for p in parts], "uri string")
-        rows = read_whole_objects(named, schema)
+        rows = read_whole_objects(named, schema, strict=True)
         return _repeated(rows.withColumn("__source", F.lit(None).cast("string")) if source else rows, parts)
     read_ddl = ", ".join(f"`{f.name}` {t}" for f, t in zip(schema.fields, stored) if t is not None)
     scan = exact.read.schema(read_ddl).parquet(*[literal_path(p.uri) for p in parts])

@@ -306,6 +306,17 @@ def test_hidden_names_load_when_they_are_asked_for(spark, scratch, table_name):
     assert spark.table(table_name).distinct().count() == spark.read.parquet(plain).select(SIX).distinct().count()
 
 
+def test_damaged_objects_with_hidden_names_are_reported_as_failed(spark, scratch, table_name):
+    names = ["_damaged.parquet", ".damaged.parquet", "_sound.parquet", "plain.parquet"]
+    paths = [write_trips(f"{scratch}/landing/b/{name}", trip_rows(2000)) for name in names]
+    for path in paths[:2]:
+        corrupt_pages(path)
+    report = load_objects(spark, spark.createDataFrame([(p, 1) for p in paths], "uri string, copies int"), target(scratch, table_name))
+    outcome = {r["uri"]: (r["status"], r["rows_per_load"], r["error"]) for r in report.collect()}
+    assert outcome == dict.fromkeys(paths[:2], ("failed", 0, "load failed")) | dict.fromkeys(paths[2:], ("loaded", 2000, None))
+    assert spark.table(table_name).count() == 4000
+
+
 def test_many_files_with_many_copies_keep_their_tasks(spark, scratch):
     from landfall.schema import TRIP_SCHEMA
     from landfall.session import exact_names
