@@ -6,7 +6,8 @@ rows a load would append from every loadable file, once, and gives each file a f
 does not depend on row order: its row count and two independent sums of per-row hashes
 (``xxhash64`` and Murmur3 ``hash`` over the columns).  Files with equal fingerprints hold the
 same multiset of rows.  The sums are partial aggregates, so each task folds its rows before the
-shuffle by file, and a large file is read in parallel splits like any other scan.
+shuffle by file.  Tasks read the files by URI, a large one in several slices, and no list of files
+is ever held in one place.
 """
 
 from __future__ import annotations
@@ -16,29 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.operators.audit import check_columns
-from landfall.sources.landed import Part, read_parts
 from landfall.schema import TRIP_SCHEMA
-from landfall.session import exact_names, keep
+from landfall.session import keep
+from landfall.sources.direct import read_slices
 from landfall.sources.footers import read_footers
 
-
-def reader_names(spark: SparkSession, uris: list[str]) -> list[tuple[str, str]]:
-    """``(uri, name)`` pairs: each URI beside the name Spark's file reader gives that file.
-
-    Qualifying a path only fills in its scheme, authority and folder, so each distinct parent
-    folder is qualified once, through the file system, and the file name is appended as it is.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parents: dict[str, str] = {}
-    pairs = []
-    for uri in uris:
-        parent, _, base = uri.rpartition("/")
-        if parent not in parents:
-            path = jvm.org.apache.hadoop.fs.Path(parent or "/")
-            parents[parent] = path.getFileSystem(conf).makeQualified(path).toString().rstrip("/")
-        pairs.append((uri, f"{parents[parent]}/{base}"))
-    return pairs
+# Rows of an object that one task reads at least, so that a large object is read by several.
+SLICE_ROWS = 1 << 20
 
 
 def duplicate_landed_files(spark: SparkSession, objects: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
@@ -46,34 +31,31 @@ def duplicate_landed_files(spark: SparkSession, objects: DataFrame, schema: T.St
 
     ``objects`` has ``bucket``, ``name`` and ``uri``.  Returns one row per such object:
     ``bucket``, ``name``, ``row_count``, ``copy_of`` (the first ``bucket/name`` of its group, in
-    name order) and ``files_in_group``.  Files with no rows are left out.
+    name order) and ``files_in_group``.  Files with no rows or with damaged data are left out.
     """
     checked = keep(
         check_columns(read_footers(objects.select("bucket", "name", "uri")), schema)
         .filter(F.col("loadable") & (F.col("num_rows") > 0))
-        .select("bucket", "name", "uri", "stored_types", "num_rows")
+        .select("bucket", "name", "uri", "num_rows")
     )
-    parts = {
-        r["uri"]: Part(r["uri"], 1, tuple(r["stored_types"]), int(r["num_rows"]))
-        for r in checked.select("uri", "stored_types", "num_rows").toLocalIterator()
-    }
-    if not parts:
-        return spark.createDataFrame([], "bucket string, name string, row_count bigint, copy_of string, files_in_group bigint")
-    keys = spark.createDataFrame(reader_names(spark, list(parts)), "uri string, file string")
-    columns = [F.col(f"`{f.name}`") for f in schema.fields]
+    last = F.floor((F.col("num_rows") - 1) / SLICE_ROWS)
+    slices = checked.dropDuplicates(["uri"]).select("uri", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("slice"))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    rows = read_slices(slices.repartition(tasks), schema, SLICE_ROWS)
+    columns = [F.col(f"_{k}") for k in range(len(schema.fields))]
     # Hashes pass over nulls, so where they stand is hashed too.
     columns += [column.isNull() for column in columns]
-    rows = read_parts(exact_names(spark), list(parts.values()), schema, source=True)
     prints = (
         rows.select(
-            F.url_decode(F.regexp_replace("__source", r"\+", "%2B")).alias("file"),
+            "uri",
             F.xxhash64(*columns).cast("decimal(38,0)").alias("h1"),
             F.hash(*columns).cast("decimal(38,0)").alias("h2"),
         )
-        .groupBy("file")
+        .groupBy("uri")
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("h1").alias("s1"), F.sum("h2").alias("s2"))
     )
-    named = keep(prints.join(keys, "file").join(checked.select("bucket", "name", "uri"), "uri"))
+    # Fewer rows than the footer promises mean damaged data.
+    named = keep(prints.join(checked, "uri").where("row_count = num_rows"))
     fingerprint = ["row_count", "s1", "s2"]
     # Counted and joined back, so that a file copied very often is never gathered in one task.
     groups = named.groupBy(*fingerprint).agg(

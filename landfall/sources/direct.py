@@ -43,10 +43,11 @@ def _with_instants(kind, physical: Iterator[str]):
     return pa.timestamp("us", "UTC") if next(physical) == "INT96" else kind
 
 
-def object_batches(uri: str, columns: list[str] | None = None) -> Iterator:
+def object_batches(uri: str, columns: list[str] | None = None, within: range | None = None) -> Iterator:
     """The object's rows as Arrow batches of those ``columns`` it has; raises :class:`DamagedObject` for bad data.
 
-    INT96 time stamps come as instants in microseconds, as Spark's reader presents them.
+    INT96 time stamps come as instants in microseconds, as Spark's reader presents them.  ``within`` asks for the row
+    groups that begin at one of these row numbers only.
     """
     import pyarrow as pa
     import pyarrow.parquet as pq
@@ -60,7 +61,12 @@ def object_batches(uri: str, columns: list[str] | None = None) -> Iterator:
             physical = [parquet.schema.column(k).physical_type for k in range(parquet.metadata.num_columns)]
             leaves = iter(physical)
             types = {f.name: _with_instants(f.type, leaves) for f in parquet.schema_arrow} if "INT96" in physical else {}
-            for batch in parquet.iter_batches(columns=names):
+            groups, start = [], 0
+            for k in range(parquet.num_row_groups):
+                if within is None or start in within:
+                    groups.append(k)
+                start += parquet.metadata.row_group(k).num_rows
+            for batch in parquet.iter_batches(columns=names, row_groups=groups) if groups else ():
                 yield batch.cast(pa.schema([f.with_type(types[f.name]) for f in batch.schema])) if types else batch
         except Exception as error:
             if watched.error is not None:
@@ -135,3 +141,28 @@ def read_whole_objects(objects: DataFrame, schema: T.StructType, strict: bool =
                     yield fitted(rows)
 
     return objects.select("uri").mapInArrow(read, schema)
+
+
+def read_slices(slices: DataFrame, schema: T.StructType, slice_rows: int) -> DataFrame:
+    """The rows of parts of objects, beside the ``uri`` of their object: the columns of ``schema`` as ``_0``, ``_1`` and so on.
+
+    ``slices`` has ``uri`` and ``slice``; a slice is the row groups that begin in its ``slice_rows`` rows.  The objects' types must
+    fit ``schema``.  A damaged slice gives a part of its rows or none, so whoever needs whole objects counts them.
+    """
+    wanted = to_arrow_schema(schema)
+
+    def read(batches):
+        import pyarrow as pa
+
+        names = ["uri", *(f"_{k}" for k in range(len(wanted)))]
+        for batch in batches:
+            for uri, number in zip(batch.column("uri").to_pylist(), batch.column("slice").to_pylist(), strict=True):
+                try:
+                    for rows in object_batches(uri, wanted.names, range(number * slice_rows, (number + 1) * slice_rows)):
+                        columns = [rows.column(f.name).cast(f.type) for f in wanted]
+                        yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(uri), rows.num_rows), *columns], names=names)
+                except DamagedObject:
+                    continue
+
+    fields = [T.StructField(f"_{k}", f.dataType) for k, f in enumerate(schema.fields)]
+    return slices.select("uri", "slice").mapInArrow(read, T.StructType([T.StructField("uri", T.StringType()), *fields]))

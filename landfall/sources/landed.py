@@ -34,7 +34,7 @@ class Part:
     num_rows: int
 
 
-def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType, source: bool = False) -> DataFrame:
+def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType) -> DataFrame:
     """One scan of files that share a copy count and stored types; cast to the target types.
 
     Files are read with the types they store, so Spark's reader never converts a type itself;
@@ -44,18 +44,14 @@ def _read_group(exact: SparkSession, parts: list[Part], schema: T.StructType, so
     stored = parts[0].stored
     if is_hidden(parts[0].uri):
         named = exact.createDataFrame([(p.uri,) for p in parts], "uri string")
-        rows = read_whole_objects(named, schema, strict=True)
-        return _repeated(rows.withColumn("__source", F.lit(None).cast("string")) if source else rows, parts)
+        return _repeated(read_whole_objects(named, schema, strict=True), parts)
     read_ddl = ", ".join(f"`{f.name}` {t}" for f, t in zip(schema.fields, stored) if t is not None)
     scan = exact.read.schema(read_ddl).parquet(*[literal_path(p.uri) for p in parts])
     columns = [
         (F.col(f"`{f.name}`").cast(f.dataType) if t is not None else F.lit(None).cast(f.dataType)).alias(f.name)
         for f, t in zip(schema.fields, stored)
     ]
-    if source:
-        columns.append(F.col("_metadata.file_path").alias("__source"))
-    rows = scan.select(*columns)
-    return _repeated(rows, parts)
+    return _repeated(scan.select(*columns), parts)
 
 
 def _repeated(rows: DataFrame, parts: list[Part]) -> DataFrame:
@@ -69,16 +65,12 @@ def _repeated(rows: DataFrame, parts: list[Part]) -> DataFrame:
     return rows
 
 
-def read_parts(exact: SparkSession, parts: list[Part], schema: T.StructType, source: bool = False) -> DataFrame:
-    """The rows of ``parts`` as ``schema``, copies included: one scan per group, all unioned.
-
-    With ``source`` a ``__source`` column names each row's file as Spark's reader does
-    (``_metadata.file_path``, percent-encoded).
-    """
+def read_parts(exact: SparkSession, parts: list[Part], schema: T.StructType) -> DataFrame:
+    """The rows of ``parts`` as ``schema``, copies included: one scan per group, all unioned."""
     groups: dict[tuple, list[Part]] = defaultdict(list)
     for part in parts:
         groups[(part.copies, part.stored, is_hidden(part.uri))].append(part)
-    frames = [_read_group(exact, members, schema, source) for members in groups.values()]
+    frames = [_read_group(exact, members, schema) for members in groups.values()]
     rows = frames[0]
     for frame in frames[1:]:
         rows = rows.unionByName(frame)

@@ -90,6 +90,20 @@ def test_duplicate_files_found_by_content_not_name(spark, scratch):
     }
 
 
+def test_copies_with_hidden_names_and_of_several_slices_are_found(spark, scratch, monkeypatch):
+    from landfall.operators import duplicates
+    from tests.fixtures import corrupt_pages
+
+    monkeypatch.setattr(duplicates, "SLICE_ROWS", 700)
+    names = ["_late.parquet", ".late.parquet", "day.parquet", "grouped.parquet", "damaged.parquet", "other.parquet"]
+    paths = [write_trips(f"{scratch}/b/{n}", trip_rows(2000, int(n == "other.parquet"))) for n in names]
+    pq.write_table(pq.read_table(paths[2]), paths[3], row_group_size=300)
+    corrupt_pages(paths[4])
+    objects = spark.createDataFrame([("b", n, p) for n, p in zip(names, paths)], "bucket string, name string, uri string")
+    got = {r["name"]: (r["row_count"], r["copy_of"], r["files_in_group"]) for r in duplicate_landed_files(spark, objects).collect()}
+    assert got == dict.fromkeys(names[:4], (2000, "b/.late.parquet", 4))
+
+
 def test_files_that_differ_in_where_their_nulls_stand_are_no_duplicates(spark, scratch):
     row = trip_rows(1)[0]
     for name, values in (("a", {"trip_distance": None, "tip_amount": 3.0}), ("b", {"trip_distance": 3.0, "tip_amount": None})):
