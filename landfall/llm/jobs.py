@@ -15,6 +15,7 @@ from landfall.llm.extract import extract_text
 from landfall.llm.labelled import held_out
 from landfall.llm.lines import apply_bitmaps, line_keep_bitmaps
 from landfall.llm.mixing import mix_sources
+from landfall.llm.overlaps import filter_overlaps
 from landfall.llm.quality import fit_quality
 from landfall.llm.rules import apply_rules
 from landfall.llm.similar import similar_components
@@ -96,3 +97,9 @@ def rule_verdicts(spark: SparkSession, folder: str, host: Column | None = None)
     """Each document's measures and whether it and its host pass the quality rules; a source is a host."""
     documents = table(spark, folder, "documents")
     return apply_rules(documents, F.col("source") if host is None else host).drop("host")
+
+
+def filter_audit(spark: SparkSession, folder: str, part: Column | None = None) -> DataFrame:
+    """What five quality filters remove in every order, per source."""
+    documents = table(spark, folder, "documents")
+    return filter_overlaps(documents, table(spark, folder, "labels"), F.col("source") if part is None else part)
