@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.decontaminate import contamination
+from landfall.llm.disclosure import KINDS, find_disclosures
 from landfall.llm.extract import extract_text
 from landfall.llm.labelled import held_out
 from landfall.llm.lines import apply_bitmaps, line_keep_bitmaps
@@ -103,3 +104,12 @@ def filter_audit(spark: SparkSession, folder: str, part: Column | None = None) -
     """What five quality filters remove in every order, per source."""
     documents = table(spark, folder, "documents")
     return filter_overlaps(documents, table(spark, folder, "labels"), F.col("source") if part is None else part)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data each document holds, where it is, and which words give it away."""
+    found = find_disclosures(table(spark, folder, "documents"))
+    counts = [F.size(F.filter("personal", lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("personal")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.concat("personal", "terms")).alias("spans"))
