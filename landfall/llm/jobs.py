@@ -109,7 +109,7 @@ def filter_audit(spark: SparkSession, folder: str, part: Column | None = None) -
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data each document holds, where it is, and which words give it away."""
     found = find_disclosures(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("personal", lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    count = lambda kind: F.size(F.filter("personal", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("personal")).cast("binary"), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(F.col("personal")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.concat("personal", "terms")).alias("spans"))
