@@ -9,18 +9,24 @@ reporting the outcome of every load.
 
 from landfall.functions.paths import dated_file_name, landing_uri, literal_path, object_uri, request_day
 from landfall.operators.audit import check_columns, landing_schema_audit, landing_schemas, object_row_counts
+from landfall.operators.completeness import upload_completeness
 from landfall.operators.duplicates import duplicate_landed_files
 from landfall.operators.inspection import describe_schema, preview, row_count, row_counts
 from landfall.operators.inventory import inventory_drift
 from landfall.operators.projection import MissingColumnsError, project_columns
+from landfall.operators.versions import version_history
 from landfall.plans.batch import batch_pipeline, daily_load
-from landfall.plans.compaction import compact_table
+from landfall.plans.compaction import compact_table, merge_loads
+from landfall.plans.curated import curate_trips
 from landfall.plans.daily import daily_backfill, expected_objects, misfiled_daily_files, missing_daily_files
+from landfall.plans.daily_files import write_daily_files
 from landfall.plans.files import load_objects
 from landfall.plans.history import catch_up_load, finished_loads, load_latency
 from landfall.plans.notifications import load_reconciliation, notification_load, repeat_notified_objects
+from landfall.plans.sweep import forget_replaced, leftover_files
 from landfall.schema import TRIP_COLUMNS, TRIP_SCHEMA, widens_losslessly
 from landfall.sinks.connector import connector_sink
+from landfall.sinks.shared import ExchangeRefusedError, SharedTarget, exchange_loads
 from landfall.sinks.tables import AppendRefusedError, append_table, create_table_if_needed
 from landfall.sinks.targets import ConnectorTarget, TableTarget
 from landfall.sources.footers import read_footers
@@ -33,7 +39,9 @@ from landfall.streaming.summary import summarise_arrivals
 __all__ = [
     "AppendRefusedError",
     "ConnectorTarget",
+    "ExchangeRefusedError",
     "MissingColumnsError",
+    "SharedTarget",
     "TRIP_COLUMNS",
     "TRIP_SCHEMA",
     "TableTarget",
@@ -46,24 +54,29 @@ __all__ = [
     "compact_table",
     "connector_sink",
     "create_table_if_needed",
+    "curate_trips",
     "daily_backfill",
     "daily_load",
     "dated_file_name",
     "describe_schema",
     "drain",
     "duplicate_landed_files",
+    "exchange_loads",
     "expected_objects",
     "file_arrival_stream",
     "finished_loads",
+    "forget_replaced",
     "inventory_drift",
     "landing_schema_audit",
     "landing_schemas",
     "landing_uri",
     "literal_path",
+    "leftover_files",
     "list_objects",
     "load_latency",
     "load_objects",
     "load_reconciliation",
+    "merge_loads",
     "misfiled_daily_files",
     "missing_daily_files",
     "notification_load",
@@ -80,5 +93,8 @@ __all__ = [
     "scan_dated_file",
     "scan_parquet",
     "summarise_arrivals",
+    "upload_completeness",
+    "version_history",
     "widens_losslessly",
+    "write_daily_files",
 ]

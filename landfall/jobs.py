@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.paths import dated_file_name, object_uri, request_day
 from landfall.operators.inspection import describe_schema, preview, row_counts
 from landfall.operators.projection import project_columns
+from landfall.operators.versions import version_history
 from landfall.plans.daily import misfiled_daily_files, missing_daily_files
 from landfall.plans.notifications import repeat_notified_objects
 from landfall.schema import TRIP_COLUMNS
@@ -164,3 +165,31 @@ SELECT * FROM (VALUES
 ) AS t(position, column_name, data_type, nullable)
 """
 
+
+
+def object_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each version of an object stood, whether its content was new, and how many loads took it."""
+    tables = ("bucket_notifications", "load_runs", "upload_manifests")
+    return version_history(*(read_table(spark, folder, name) for name in tables))
+
+
+OBJECT_VERSIONS_SQL = """
+WITH notices AS (SELECT DISTINCT notice_id, bucket, name, generation, event_type, event_time FROM bucket_notifications),
+versions AS (
+  SELECT bucket, name, generation,
+         min(event_time) FILTER (event_type = 'OBJECT_FINALIZE') AS created_at,
+         min(event_time) FILTER (event_type = 'OBJECT_DELETE') AS deleted_at
+  FROM notices GROUP BY ALL HAVING created_at IS NOT NULL),
+digests AS (
+  SELECT bucket, name, generation, content_md5 FROM upload_manifests
+  QUALIFY row_number() OVER (PARTITION BY bucket, name, generation ORDER BY sent_at DESC, manifest_id DESC) = 1),
+taken AS (
+  SELECT r.load_id, v.bucket, v.name, max(v.generation) AS generation
+  FROM load_runs r JOIN (SELECT DISTINCT notice_id, bucket, name FROM notices) n USING (notice_id) JOIN versions v USING (bucket, name)
+  WHERE r.finished_at IS NOT NULL AND v.created_at <= r.started_at AND (v.deleted_at IS NULL OR v.deleted_at > r.started_at)
+  GROUP BY ALL)
+SELECT v.bucket, v.name, v.generation, created_at, deleted_at,
+       content_md5 = lag(content_md5) OVER (PARTITION BY v.bucket, v.name ORDER BY v.generation) AS same_content,
+       (SELECT count(*) FROM taken t WHERE (t.bucket, t.name, t.generation) = (v.bucket, v.name, v.generation)) AS loads
+FROM versions v LEFT JOIN digests USING (bucket, name, generation)
+"""

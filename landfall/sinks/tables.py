@@ -9,6 +9,7 @@ first and allows only lossless widening.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,20 +21,27 @@ class AppendRefusedError(ValueError):
     """The rows do not fit the target table; nothing was written."""
 
 
+def already_exists(error: AnalysisException) -> bool:
+    """Whether a statement failed since what it creates was there before."""
+    return "ALREADY_EXIST" in (error.getCondition() or "")
+
+
 def create_table_if_needed(spark: SparkSession, table: str, schema: T.StructType, location: str | None = None) -> bool:
     """Create ``table`` as a Parquet table with ``schema`` unless it exists; True when created.
 
     With ``location`` the table is external: its files live there, and a later session (whose
     catalog may be empty) registers the same location again without touching the data.  An
-    existing table keeps its schema and rows.  A missing database is an error, as a load has no
-    business creating one.
+    existing table keeps its schema and rows, also if another load creates it at the same moment.  A missing
+    database is an error, as a load has no business creating one.
     """
     if spark.catalog.tableExists(table):
         return False
-    if location is None:
-        spark.catalog.createTable(table, source="parquet", schema=schema)
-    else:
+    try:
         spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+    except AnalysisException as error:
+        if not already_exists(error):
+            raise
+        return False
     return True
 
 

@@ -176,20 +176,25 @@ def inspect_object(uri: str, clients: dict | None = None) -> dict:
         out["footer_error"], out["footer_detail"] = "zero-byte object", uri
         return out
     with filesystem.open_input_file(path) as handle:
-        watched = WatchedFile(handle)
         try:
-            parquet = pq.ParquetFile(watched)
-            metadata, arrow_schema = parquet.metadata, parquet.schema_arrow
-            physical = {}
-            for i in range(metadata.num_columns):
-                column = metadata.schema.column(i)
-                if "." not in column.path:
-                    physical[column.path] = column.physical_type
+            try:
+                parquet = pq.ParquetFile(handle)
+            except Exception:
+                # Read again through Python, which is slower but tells a failing store from a damaged object.
+                watched = WatchedFile(handle)
+                watched.seek(0)
+                parquet = pq.ParquetFile(watched)
         except Exception as exc:
             if watched.error is not None:
                 raise watched.error from exc
             out["footer_error"], out["footer_detail"] = "not a readable Parquet file", f"{uri}: {exc}"
             return out
+        metadata, arrow_schema = parquet.metadata, parquet.schema_arrow
+        physical = {}
+        for i in range(metadata.num_columns):
+            column = metadata.schema.column(i)
+            if "." not in column.path:
+                physical[column.path] = column.physical_type
     out["is_parquet"] = True
     out["num_rows"] = metadata.num_rows
     out["columns"] = [

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """``bucket``, ``name`` and ``length`` of every file under ``root``, which holds one folder per bucket.
+    """``bucket``, ``name``, ``length`` and ``modified`` of every file under ``root``, which holds one folder per bucket.
 
     Files directly in ``root`` belong to no bucket and are left out.
     """
@@ -37,18 +37,18 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
                 found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i.path[len(base) + 1:] for i in found], pa.string()),
-                     pa.array([i.size for i in found], pa.int64()),
+                     pa.array([i.size for i in found], pa.int64()), pa.array([i.mtime for i in found], pa.timestamp("us", "UTC")),
                      pa.array([i.type == fs.FileType.Directory for i in found], pa.bool_())],
-                    names=["path", "length", "is_folder"])
+                    names=["path", "length", "modified", "is_folder"])
 
     folders, levels = spark.createDataFrame([("",)], "path string"), []
     while not levels or not folders.isEmpty():
         spread = folders.repartition(listing_parallelism(spark))
-        levels.append(keep(spread.mapInArrow(look, "path string, length bigint, is_folder boolean")))
+        levels.append(keep(spread.mapInArrow(look, "path string, length bigint, modified timestamp, is_folder boolean")))
         folders = levels[-1].where("is_folder").select("path")
     files = levels[0]
     for level in levels[1:]:
         files = files.union(level)
     slash = F.instr("path", "/")
     return files.where(~F.col("is_folder") & (slash > 0)).select(
-        F.substring_index("path", "/", 1).alias("bucket"), F.expr("substr(path, instr(path, '/') + 1)").alias("name"), "length")
+        F.substring_index("path", "/", 1).alias("bucket"), F.expr("substr(path, instr(path, '/') + 1)").alias("name"), "length", "modified")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.plans.notifications import notification_load
-from landfall.sinks.targets import Target, as_target
-from landfall.streaming.once import load_once
+from landfall.sinks.targets import Target
+from landfall.streaming.once import load_once, stream_target
 
 
 def notification_stream_load(
@@ -28,10 +28,11 @@ def notification_stream_load(
     ``notifications`` is any streaming DataFrame with ``notice_id``, ``bucket`` and ``name`` (a
     message queue, or notification files landing in a folder).  Each micro-batch runs
     ``notification_load``: one load per notification row, failures reported and never blocking
-    the others.  The micro-batch is persisted while it is used, so the source is read once.  Progress is recorded in ``checkpoint``, so a restart never takes a committed
-    micro-batch again, and a replayed one adds no row to a Parquet table twice (see ``landfall.streaming.once``).
+    the others.  The micro-batch is persisted while it is used, so the source is read once.  Progress is recorded in
+    ``checkpoint``, so a restart never takes a committed micro-batch again, and a replayed one adds no row twice to a shared target, or
+    to an external table with a batch column (see ``landfall.streaming.once``).
     """
-    target = as_target(target)
+    target = stream_target(spark, target)
     target.prepare(spark)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:

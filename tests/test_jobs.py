@@ -7,7 +7,7 @@ import pytest
 
 from landfall import jobs
 
-TABLES = ["landed_objects", "trip_records", "bucket_notifications", "daily_requests"]
+TABLES = ["landed_objects", "trip_records", "bucket_notifications", "daily_requests", "load_runs", "upload_manifests"]
 
 CASES = [
     (jobs.notification_uris, jobs.NOTIFICATION_URIS_SQL),
@@ -15,6 +15,7 @@ CASES = [
     (jobs.repeat_notified, jobs.REPEAT_NOTIFIED_SQL),
     (jobs.missing_daily_uploads, jobs.MISSING_DAILY_UPLOADS_SQL),
     (jobs.misfiled_daily_uploads, jobs.MISFILED_DAILY_UPLOADS_SQL),
+    (jobs.object_versions, jobs.OBJECT_VERSIONS_SQL),
     (jobs.trip_projection, jobs.TRIP_PROJECTION_SQL),
     (jobs.trip_preview, jobs.TRIP_PREVIEW_SQL),
     (jobs.trip_row_counts, jobs.TRIP_ROW_COUNTS_SQL),
