@@ -47,7 +47,8 @@ def test_loads_merges_and_readers_at_the_same_time(spark, scratch, table_name):
         reader.join()
     assert spark.table(table_name).count() == 70
     assert all(n % 7 == 0 for n in seen) and seen == sorted(seen)
-    assert merge_loads(spark, target) > 0 and spark.table(table_name).count() == 70
+    merge_loads(spark, target)
+    assert merge_loads(spark, target) == 0 and spark.table(table_name).count() == 70
 
 
 def test_a_load_run_twice_counts_once_and_its_rows_come_together(spark, scratch, table_name):
