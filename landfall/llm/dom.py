@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 BLOCKS = frozenset(
@@ -23,13 +24,25 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 _RAW = "script|style|title|textarea|noscript|iframe|xmp"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>{_RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    rf"|<(?P<raw>{_RAW})(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?(?P<broken>[a-z][a-z0-9:-]*+)[^>]*+>"
     r"|<[!?/][^>]*+>",
     re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+_NAMING = ("class", "id", "role", "itemprop")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+
+
+def read_attributes(source: str) -> tuple[str, bool]:
+    """The names that an element's attributes give it, and whether they hide it."""
+    names, hidden = [], False
+    for name, *values in _ATTRIBUTE.findall(source):
+        name, value = name.lower(), "".join(values)
+        if name in _NAMING:
+            names.append(value)
+        hidden = hidden or name == "hidden" or (name == "style" and bool(_NOT_SHOWN.search(value)))
+    return " ".join(names), hidden
 
 
 @dataclass
@@ -61,6 +74,7 @@ def parse_page(source: str | None) -> Page:
     """
     page, source = Page(), source or ""
     elements, current, links, at = page.elements, 0, 0, 0
+    opened: Counter = Counter()  # how many elements of each tag are open, so that stray end tags cost nothing
     pieces: list[str] = []
 
     def flush() -> None:
@@ -80,14 +94,21 @@ def parse_page(source: str | None) -> Page:
 
     def close(tags: set[str] | frozenset[str], within: set[str] | frozenset[str] = frozenset()) -> None:
         nonlocal current
+        if not any(opened[tag] for tag in tags):
+            return
         up = current
         while up > 0 and elements[up].tag not in within:
             if elements[up].tag in tags:
-                current = elements[up].parent
+                end = elements[up].parent
+                while current != end:
+                    opened[elements[current].tag] -= 1
+                    current = elements[current].parent
                 return
             up = elements[up].parent
 
-    for found in _MARKUP.finditer(source):
+    # Behind the last > no tag ends, and none is looked for.
+    end = source.rfind(">") + 1
+    for found in _MARKUP.finditer(source, 0, end):
         if found.start() > at:
             read(source[at : found.start()])
         at = found.end()
@@ -112,11 +133,12 @@ def parse_page(source: str | None) -> Page:
             if tag in VOID or tag in ("html", "body"):
                 continue
             attributes = found["attributes"] or ""
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-            unseen = elements[current].unseen or tag in UNSEEN or bool(attributes and _HIDDEN.search(attributes))
+            names, hidden = read_attributes(attributes) if attributes else ("", False)
+            unseen = elements[current].unseen or tag in UNSEEN or hidden
+            opened[tag] += 1
             elements.append(Element(tag, current, names, attributes, unseen))
             current = len(elements) - 1
     if at < len(source):
-        read(source[at:])
+        read(source[at:].partition("<!--")[0])
     flush()
     return page

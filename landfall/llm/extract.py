@@ -35,12 +35,19 @@ HINTS = {
     "text": "article content post entry main story body text articlebody",
 }
 _HINTS = {word: group for group, words in HINTS.items() for word in words.split()}
+#: Names with one of these parts tell what is elsewhere on the page, or what a text is about, as in "with-sidebar".
+_REMARKS = frozenset("with without has no is on off the of for fixed sticky enabled".split())
 _PARTS = re.compile(r"[a-z]+(?=[A-Z])|[A-Z]?[a-z]+|[A-Z]+")
 
 
 @functools.lru_cache(maxsize=20_000)
 def _hints(names: str) -> frozenset[str]:
-    return frozenset(_HINTS[part] for part in (p.lower() for p in _PARTS.findall(names)) if part in _HINTS)
+    found = set()
+    for name in names.split():
+        parts = [p.lower() for p in _PARTS.findall(name)]
+        if _REMARKS.isdisjoint(parts):
+            found.update(_HINTS[part] for part in parts if part in _HINTS)
+    return frozenset(found)
 
 
 def element_features(page: Page) -> list[tuple[list[str], str]]:
@@ -51,12 +58,12 @@ def element_features(page: Page) -> list[tuple[list[str], str]]:
         links[page.elements[k].parent] += links[k]
     inside, out = [], []
     for k, element in enumerate(page.elements):
-        inside.append(element.tag == "article" or (k > 0 and inside[element.parent]))
-        tag = element.tag if element.tag not in ("header", "footer") or not inside[k] else f"{element.tag} in article"
         hints = _hints(element.names) if element.names else frozenset()
+        inside.append(element.tag == "article" or hints == {"text"} or (k > 0 and inside[element.parent]))
+        tag = element.tag if element.tag not in ("header", "footer") or not inside[k] else f"{element.tag} in article"
         found = [f"tag {tag}", *(f"named {hint}" for hint in hints)]
         if links[k] > 0.6 * chars[k]:
-            found.append("mostly links")
+            found.append("mostly links in article" if inside[k] else "mostly links")
         marked = hints - {"text"} or tag in ("nav", "header", "footer", "aside", "form", "section")
         out.append((found, "marked" if marked else "plain"))
     return out

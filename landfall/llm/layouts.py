@@ -35,6 +35,11 @@ LAYOUTS = [
     """<form id="page"><div class="nav-menu" drop>{l}</div><div class="article"><h1>{t}</h1><p>{p}</p><p>{p}</p></div><div class="search-form" drop><p>{s}</p></div>
     <div class="comment-list" drop><div class="reply"><p>{p}</p></div></div></form>""",
     """<aside drop><p>{p}</p><p>{p}</p></aside><article><p>{w}</p><p>{w}</p><h2>{w}</h2><p>{s}</p></article><footer drop><div><p>{p}</p></div></footer>""",
+    """<div class="site with-menu"><nav drop>{l}</nav><article><h1>{t}</h1><section><h2>{t}</h2><p>{p}</p></section><section><h2>{t}</h2><p>{s}</p><p>{p}</p></section>
+    <section><h2>{w}</h2><ul>{l}</ul></section></article></div><section class="comments" drop><h2>{w}</h2><p>{p}</p></section>""",
+    """<div class="main-content"><section><h2>{t}</h2><p>{s}</p></section><p>{p}</p><h3>{w}</h3><ol>{l}</ol></div><div class="related-posts" drop><ul>{l}</ul></div>
+    <section class="newsletter" drop><h2>{t}</h2><p>{s}</p></section><ul class="social" drop>{l}</ul>""",
+    """<section><h1>{t}</h1><p>{p}</p></section><section><h2>{t}</h2><p>{p}</p><p>{s}</p></section><section class="promo" drop><p>{s}</p></section><nav drop>{l}</nav>""",
 ]
 
 _WORDS = "river stone quiet market lamp window bread winter coat paper letter garden tower mirror basket feather".split()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import struct
 import uuid
 from collections.abc import Iterator
@@ -43,12 +44,8 @@ RECORDS = (
 
 
 def _line(value: str) -> str:
-    """``value`` fit for a header line: line breaks and the escape character percent-encoded."""
-    return value.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
-
-
-def _plain(value: str) -> str:
-    return value.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+    """``value`` fit for a header line: line breaks percent-encoded, all else as it is."""
+    return value.replace("\r", "%0D").replace("\n", "%0A")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -61,17 +58,21 @@ def encode_record(page_id: int | None, url: str | None, payload: bytes, refers_t
     """One uncompressed WARC record; a revisit keeps the HTTP header and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
-    record_id = lambda page: f"<urn:uuid:{uuid.uuid5(_PAGE_NAMESPACE, f'page:{page}')}>"
+    digest = payload_digest(payload)
+    # A revisit refers to a record of the same archives with an equal payload, so that record's id is known here.
+    record_id = lambda page, kind: f"<urn:uuid:{uuid.uuid5(_PAGE_NAMESPACE, f'{kind}:{page}:{date}:{digest}')}>"
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(page_id, "revisit" if revisit else "response"),
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else _line(url),
         "WARC-Profile": REVISIT_PROFILE if revisit else None,
-        "WARC-Refers-To": record_id(refers_to) if revisit else None,
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+        "WARC-Refers-To": record_id(refers_to, "response") if revisit else None,
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Page-ID": page_id,
         "Refers-To-Page-ID": refers_to if revisit else None,
+        # Only an address with line breaks can't be read back from its header.
+        "Page-URL": None if url is None or _line(url) == url else json.dumps(url),
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": len(block),
     }
@@ -89,9 +90,9 @@ def decode_record(record: bytes) -> dict:
     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
     if not revisit and payload_digest(payload) != digest:
         raise ValueError(f"payload of page {headers.get('Page-ID')} does not match its digest")
-    url = headers.get("WARC-Target-URI")
+    url = json.loads(headers["Page-URL"]) if "Page-URL" in headers else headers.get("WARC-Target-URI")
     return {
-        "page_id": number("Page-ID"), "url": None if url is None else _plain(url), "record_type": headers["WARC-Type"],
+        "page_id": number("Page-ID"), "url": url, "record_type": headers["WARC-Type"],
         "refers_to": number("Refers-To-Page-ID"), "payload_digest": digest, "payload": None if revisit else payload,
         "payload_bytes": int(http.rsplit(b"Content-Length: ", 1)[1].split(b"\r\n")[0]),
     }

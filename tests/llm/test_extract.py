@@ -1,5 +1,6 @@
 import itertools
 import math
+import time
 
 from landfall.llm.dom import parse_page
 from landfall.llm.extract import content_marginals, element_features, extract_text, main_text, train
@@ -19,9 +20,26 @@ PAGES = [
     ("<div><ul><li>One<li>Two</ul><table><tr><td>3<td>4</table></div>", "One\nTwo\n3\n4"),
     ("<p>a &lt;b&gt; c</p><script>if (a < b) { x = '</p>' }</script><!-- <p>no</p> --><style>p{}</style><p hidden>no</p>", "a <b> c"),
     ("plain text only", "plain text only"), ("", ""), (None, ""), ("<p title='a>b'>in", "in"), ("</div></p><b>x", "x"), ("<nav><p>menu</nav>", ""),
+    # Wrappers whose names tell what else is on the page.
+    ("""<div class="layout with-sidebar"><div class="post"><h1>One</h1><p>Two.</p></div><div class="sidebar"><p>Most read.</p></div></div>""", "One\nTwo."),
+    ("""<div class="page-wrapper header-fixed"><h1>One</h1><p>Two.</p></div><div class="footer">Rights.</div>""", "One\nTwo."),
+    ("""<div class="post-with-comments"><p>Two.</p><div class="comments"><p>I disagree.</p></div></div>""", "Two."),
+    # Parts of an article that look like something else.
+    ("""<article><p>Zero.</p><section><h2>One</h2><p>Two.</p></section><h2>Sources</h2><ul><li><a href="/a">First source</a><li><a href="/b">Second source</a></ul>
+     </article>""", "Zero.\nOne\nTwo.\nSources\nFirst source\nSecond source"),
+    ("""<article><h2 id="comments-on-the-law">On the law</h2><p>Two.</p></article>""", "On the law\nTwo."),
+    ("""<h1 title="The hidden river">River</h1><p data-note="display: none">Two.</p><p style="display:none">no</p>""", "River\nTwo."),
+    ("<title-bar>Bar</title-bar><p>One.</p><iframe-wrap><p>Two.</p></iframe-wrap>", "Bar\nOne.\nTwo."), ("<p>One.<!-- never closed", "One."),
 ]
 
 
+def test_broken_markup_takes_no_time():
+    begun = time.perf_counter()
+    for piece in ("<a ", "<div></p>", "<p", "</", "<!", '<a "', "<div><p></ul>"):
+        parse_page(piece * (300_000 // len(piece)))
+    assert time.perf_counter() - begun < 30
+
+
 def test_unseen_layouts():
     for source, text in PAGES:
         assert main_text(source, WEIGHTS) == text, source

@@ -67,3 +67,18 @@ def test_damaged_payload_is_noticed():
         assert "digest" in str(error)
     else:
         raise AssertionError("read a damaged payload")
+
+
+def test_addresses_stand_in_the_archive_as_they_are_and_records_have_ids_of_their_own():
+    from landfall.llm.warc import decode_record, encode_record
+
+    records = []
+    for url in ("https://a.example/x%20y", "https://a.example/%0A\nb", None):
+        for date in ("2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z"):
+            records.append(encode_record(1, url, b"text" + str(url).encode(), None, False, date))
+            assert decode_record(records[-1])["url"] == url
+    assert b"WARC-Target-URI: https://a.example/x%20y\r\n" in records[0]
+    ids = [r.split(b"WARC-Record-ID: ")[1].split(b"\r\n")[0] for r in records]
+    assert len(set(ids)) == len(ids)
+    revisit = encode_record(2, "u", b"textNone", 1, True, "2024-01-01T00:00:00Z")
+    assert b"WARC-Refers-To: " + ids[4] in revisit
