@@ -13,7 +13,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -83,6 +83,10 @@ class SharedTarget:
         database, _, name = self.stored.rpartition(".")
         return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
 
+    def as_created(self, spark: SparkSession) -> "SharedTarget":
+        """This target with the columns that the existing table has, whatever ``schema`` says."""
+        return replace(self, schema=spark.table(self.table).schema)
+
     def folder(self, spark: SparkSession) -> str:
         """Where the loads' folders lie."""
         facts = spark.sql(f"DESCRIBE TABLE EXTENDED {self.stored}").where("col_name = 'Location'").collect()
@@ -206,6 +210,7 @@ def exchange_loads(spark: SparkSession, target: SharedTarget, old: list[str], ne
 
     Loads that are appended meanwhile stay as they are.  The files of the old loads remain, for readers still at work in them.
     """
+    target = target.as_created(spark)
     with _turn(spark, target, wait):
         version = target.version(spark)
         known = target.partitions(spark).collect()
