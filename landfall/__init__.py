@@ -22,6 +22,7 @@ from landfall.plans.daily import daily_backfill, expected_objects, misfiled_dail
 from landfall.plans.daily_files import write_daily_files
 from landfall.plans.files import load_objects
 from landfall.plans.history import catch_up_load, finished_loads, load_latency
+from landfall.plans.mirror import Mirror, settle_mirror, update_mirror
 from landfall.plans.notifications import load_reconciliation, notification_load, repeat_notified_objects
 from landfall.plans.sweep import forget_replaced, leftover_files
 from landfall.schema import TRIP_COLUMNS, TRIP_SCHEMA, widens_losslessly
@@ -40,6 +41,7 @@ __all__ = [
     "AppendRefusedError",
     "ConnectorTarget",
     "ExchangeRefusedError",
+    "Mirror",
     "MissingColumnsError",
     "SharedTarget",
     "TRIP_COLUMNS",
@@ -92,7 +94,9 @@ __all__ = [
     "row_counts",
     "scan_dated_file",
     "scan_parquet",
+    "settle_mirror",
     "summarise_arrivals",
+    "update_mirror",
     "upload_completeness",
     "version_history",
     "widens_losslessly",

@@ -39,6 +39,7 @@ FOOTER_FIELDS = [
     T.StructField("columns", T.ArrayType(COLUMN_TYPE, False)),
     T.StructField("footer_error", T.StringType()),
     T.StructField("footer_detail", T.StringType()),
+    T.StructField("object_version", T.StringType()),
 ]
 
 # Hadoop scheme names and the Arrow file systems that read the same stores.
@@ -149,14 +150,14 @@ def inspect_object(uri: str, clients: dict | None = None) -> dict:
     """Footer facts of one object, whose damage or absence is an outcome; errors of the storage are raised.
 
     A raised error fails the task, so that Spark tries again and no object is given up for an outage.  ``footer_error`` is a fixed message naming the kind of failure; ``footer_detail`` carries the
-    URI and the underlying exception text.
+    URI and the underlying exception text.  ``object_version`` changes whenever the object is written again, by its time and size.
     """
     import pyarrow.parquet as pq
     from pyarrow import fs
 
     out = {
         "exists": False, "size": None, "is_parquet": False, "num_rows": None,
-        "columns": None, "footer_error": None, "footer_detail": None,
+        "columns": None, "footer_error": None, "footer_detail": None, "object_version": None,
     }
     try:
         filesystem, path = _open(uri, clients)
@@ -172,6 +173,7 @@ def inspect_object(uri: str, clients: dict | None = None) -> dict:
         out["footer_error"], out["footer_detail"] = "not a file", uri
         return out
     out["exists"], out["size"] = True, info.size
+    out["object_version"] = f"{info.mtime_ns}-{info.size}"
     if info.size == 0:
         out["footer_error"], out["footer_detail"] = "zero-byte object", uri
         return out
@@ -248,7 +250,7 @@ def read_footers(
                 False,
             )
         )
-        types = [pa.bool_(), pa.int64(), pa.bool_(), pa.int64(), column_type, pa.string(), pa.string()]
+        types = [pa.bool_(), pa.int64(), pa.bool_(), pa.int64(), column_type, pa.string(), pa.string(), pa.string()]
         clients: dict = {}
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
