@@ -15,7 +15,7 @@ from landfall.llm.disclosure import KINDS, find_disclosures
 from landfall.llm.extract import extract_text
 from landfall.llm.labelled import held_out
 from landfall.llm.lines import apply_bitmaps, line_keep_bitmaps
-from landfall.llm.mixing import mix_sources
+from landfall.llm.mixing import mix_sources, small_side
 from landfall.llm.overlaps import filter_overlaps
 from landfall.llm.quality import fit_quality
 from landfall.llm.rules import apply_rules
@@ -86,9 +86,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     documents = table(spark, folder, "documents").select("doc_id", "source", "text")
     mixed, plans = mix_sources(documents, F.array("source"))
-    rows = [(p.source, p.size, p.target) for p in plans] or [(None, 0, 0.0)]
-    # One row a source: no more than the distinct sets of sources that the mix allows.
-    targets = F.broadcast(spark.createDataFrame(rows, "name string, source_size bigint, target double"))
+    targets = small_side(plans.select(F.col("source").alias("name"), F.col("size").alias("source_size"), "target"))
     taken = F.col("size") * F.col("copies")
     return mixed.join(targets, F.col("source").eqNullSafe(F.col("name")), "left").select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"))
