@@ -2,23 +2,29 @@
 
 Every benchmark item is cut into windows of consecutive words.  The search looks at the last two words
 of the current position: a shift table says how far it may jump without missing a window, and
-where it may not jump, the few windows with that ending are compared word by word.
+where it may not jump, the few windows that end in the same words are compared word by word.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.session import keep
 
 WINDOW_WORDS = 13
+#: Last words of a window whose hash picks the windows to compare.
+SUFFIX_WORDS = 6
 #: Benchmark text sent to the executors at once; a larger benchmark is searched for in several passes.
 BLOCK_BYTES = 32 << 20
 
@@ -34,46 +40,71 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 class WindowSearch:
-    """Wu-Manber tables for windows of one length."""
-
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]]):
-        self.length = len(next(iter(windows)))
-        self.block = min(2, self.length)
-        self.farthest = self.length - self.block + 1
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.endings: dict[tuple[bytes, ...], list] = defaultdict(list)
-        for window, items in windows.items():
-            for stop in range(self.block, self.length + 1):
-                part = window[stop - self.block : stop]
-                self.shifts[part] = min(self.shifts.get(part, self.farthest), self.length - stop)
-            self.endings[window[self.length - self.block :]].append((list(window), items))
+    """Wu-Manber tables for all windows of ``length`` words in ``items`` (id, words), each item being at least that long.
+
+    Keeps every item's words once, and a window as its end among them, so the tables take only a few times the items' text.
+    """
+
+    def __init__(self, items: list[tuple[str, list[bytes]]], length: int):
+        self.length, self.block, self.suffix = length, min(2, length), min(SUFFIX_WORDS, length)
+        self.ids = [item_id for item_id, _ in items]
+        self.words = [word for _, words in items for word in words]
+        stops = list(accumulate(len(words) for _, words in items))
+        self.firsts = [0, *stops[:-1]]
+        self.mask = (1 << max(10, len(self.words).bit_length())) - 1
+        # How far the search may jump after the words with this hash; words that share a hash share the shorter jump.
+        self.shifts = bytearray([min(255, length - self.block + 1)]) * (self.mask + 1)
+        for first, last in zip(self.firsts, stops, strict=True):
+            for stop in range(first + self.block, last + 1):
+                key = self._key(self.words, stop, self.block)
+                self.shifts[key] = min(self.shifts[key], max(0, first + length - stop))
+        ends = np.concatenate([np.arange(first + length, last + 1, dtype=np.int32) for first, last in zip(self.firsts, stops, strict=True)])
+        keys = np.fromiter((self._key(self.words, stop, self.suffix) for stop in ends), np.int32, len(ends))
+        self.ends = memoryview(ends[keys.argsort()])
+        self.buckets = memoryview(np.concatenate([[0], np.bincount(keys, minlength=self.mask + 1).cumsum()]).astype(np.int32))
+
+    def _key(self, words: list[bytes], stop: int, count: int) -> int:
+        return hash(tuple(words[stop - count : stop])) & self.mask
 
     def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """The start of every occurrence, with the items that hold the window."""
-        stop, size, shifts, farthest, block = self.length, len(words), self.shifts, self.farthest, self.block
+        stop, size, shifts, block, mask = self.length, len(words), self.shifts, self.block, self.mask
         while stop <= size:
-            ending = tuple(words[stop - block : stop])
-            shift = shifts.get(ending, farthest)
+            shift = shifts[hash(tuple(words[stop - block : stop])) & mask]
             if shift:
                 stop += shift
                 continue
-            start = stop - self.length
-            here = words[start:stop]
-            for window, items in self.endings[ending]:
-                if window == here:
-                    yield start, items
+            bucket = self._key(words, stop, self.suffix)
+            first, last = self.buckets[bucket], self.buckets[bucket + 1]
+            if first < last:
+                here = words[stop - self.length : stop]
+                found = {self.ids[bisect_right(self.firsts, end - 1) - 1] for end in self.ends[first:last]
+                         if self.words[end - self.length : end] == here}
+                if found:
+                    yield stop - self.length, found
             stop += 1
 
 
 def build_searches(items: list[tuple[str, str | None]], window_words: int = WINDOW_WORDS) -> list[WindowSearch]:
     """A search for each window length among ``items`` (id, text); an item shorter than a window is one itself."""
-    by_length: dict[int, dict] = defaultdict(lambda: defaultdict(set))
+    by_length: dict[int, list] = defaultdict(list)
+    known: dict[bytes, bytes] = {}  # keeps each word once
     for item_id, text in items:
-        words = split_words(text)
-        size = min(window_words, len(words))
-        for start in range(len(words) - size + 1 if words else 0):
-            by_length[size][tuple(words[start : start + size])].add(item_id)
-    return [WindowSearch(dict(windows)) for windows in by_length.values()]
+        if words := [known.setdefault(word, word) for word in split_words(text)]:
+            by_length[min(window_words, len(words))].append((item_id, words))
+    return [WindowSearch(own, length) for length, own in by_length.items()]
+
+
+# The searches that this Python worker built last, by the key of their pass.
+_built: dict[str, list[WindowSearch]] = {}
+
+
+def _searches(key: str, items: Broadcast, window_words: int) -> list[WindowSearch]:
+    """The searches for ``items``, built once in each worker."""
+    if key not in _built:
+        _built.clear()
+        _built[key] = build_searches(items.value, window_words)
+    return _built[key]
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str, str]]]:
@@ -99,18 +130,17 @@ def find_passages(documents: DataFrame, items: list[tuple[str, str]], window_wor
     """
     documents = documents.select("row", F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     shared = documents.sparkSession.sparkContext.broadcast(items)
-    tables: list[list[WindowSearch]] = []
+    key = uuid.uuid4().hex
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not tables:
-            tables.append(build_searches(shared.value, window_words))
+        tables = _searches(key, shared, window_words)
         span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
             sizes, spans, found = [], [], []
             for text in batch.column(2).to_pylist():
                 words = split_words(text)
                 hits, ids = [], set()
-                for table in tables[0]:
+                for table in tables:
                     for start, holders in table.search(words):
                         hits.append((start, start + table.length))
                         ids |= holders

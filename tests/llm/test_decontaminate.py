@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 from landfall.llm.decontaminate import build_searches, contamination, merge_spans, split_words
@@ -57,3 +58,14 @@ def test_search_skips_without_missing_overlapping_windows():
     (search,) = build_searches([("i", "a b a b a")], window_words=3)
     assert [start for start, _ in search.search(split_words("a b a b a b"))] == [0, 1, 2, 3]
     assert merge_spans([(4, 6), (0, 3), (2, 4)]) == [(0, 6)]
+
+
+def test_tables_stay_small_beside_the_text():
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(3000)]
+    items = [(str(k), " ".join(rng.choices(words, k=200))) for k in range(1000)]
+    tracemalloc.start()
+    searches = build_searches(items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(searches) == 1 and peak < 15 * sum(len(text) for _, text in items)
