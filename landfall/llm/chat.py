@@ -18,9 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.groups import shuffle_partitions
+from landfall.session import keep
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: How the rank file's vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,7 +86,7 @@ def format_turns(conversations: DataFrame, ranks: bytes, learn_roles: tuple[str,
     file.  A conversation's sequence is its turns' ids in order of ``place``; ``first_token`` is the offset of the
     turn in it.  It stays one row a turn, so a conversation may be of any length.  Null roles and texts
     are empty; null turns come first, ties are ordered by role and text, and repeated rows are
-    repeated turns.  Rows with a null ``conv_id`` form one conversation.
+    repeated turns.  Rows with a null ``conv_id`` form one conversation.  The result is written to the checkpoint folder.
     """
     names = ["conv_id", "turn", "role", "text"]
 
@@ -97,20 +101,26 @@ def format_turns(conversations: DataFrame, ranks: bytes, learn_roles: tuple[str,
                 names=[*names[:3], "tie", "token_ids", "loss_mask"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counts within the task; ``leads`` marks the task's first conversation, which an earlier task may have begun.
+        task, row, leads = TaskContext.get().partitionId(), 0, True
         conv, places, offset = object(), 0, 0
         for batch in batches:
             lengths = pc.list_value_length(batch["token_ids"]).to_pylist()
-            at, first = [], []
-            for now, length in zip(batch["conv_id"].to_pylist(), lengths, strict=True):
+            at, first, leading = [], [], []
+            for k, (now, length) in enumerate(zip(batch["conv_id"].to_pylist(), lengths, strict=True), row):
                 if now != conv:
+                    leads = k == 0
                     conv, places, offset = now, 0, 0
                 at.append(places)
                 first.append(offset)
+                leading.append(leads)
                 places, offset = places + 1, offset + length
             yield pa.RecordBatch.from_arrays(
                 [batch["conv_id"], pa.array(at, pa.int64()), batch["turn"], batch["role"], pa.array(first, pa.int64()),
-                 batch["token_ids"], batch["loss_mask"]],
-                names=["conv_id", "place", "turn", "role", "first_token", "token_ids", "loss_mask"])
+                 batch["token_ids"], batch["loss_mask"], pa.array([task] * len(at), pa.int32()),
+                 pa.array(range(row, row + len(at)), pa.int64()), pa.array(leading, pa.bool_())],
+                names=["conv_id", "place", "turn", "role", "first_token", "token_ids", "loss_mask", "_task", "_row", "_leads"])
+            row += len(at)
 
     empty = F.lit("")
     rows = conversations.select(
@@ -118,7 +128,30 @@ def format_turns(conversations: DataFrame, ranks: bytes, learn_roles: tuple[str,
         F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
     fields = "conv_id bigint, turn bigint, role string, tie binary, token_ids array<int>, loss_mask array<boolean>"
     encoded = rows.mapInArrow(encode, fields)
-    return encoded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "tie").mapInArrow(place, TOKENS)
+    # Ranges of turns, so that a conversation which holds a third of all turns is spread over a third of the tasks.
+    order = ["conv_id", "turn", "role", "tie", "_id"]
+    ranged = encoded.withColumn("_id", F.monotonically_increasing_id()).repartitionByRange(shuffle_partitions(encoded), *order)
+    placed = keep(ranged.sortWithinPartitions(*order).mapInArrow(place, f"{TOKENS}, _task int, _row bigint, _leads boolean"))
+    before = F.broadcast(_begun_before(placed))
+    begun = lambda name: F.when(F.col("_leads"), F.col(f"_{name}")).otherwise(0) + F.col(name)
+    return placed.join(before, "_task").select(
+        "conv_id", begun("place").alias("place"), "turn", "role", begun("first_token").alias("first_token"), "token_ids", "loss_mask")
+
+
+def _begun_before(placed: DataFrame) -> DataFrame:
+    """For each task, the turns (``_place``) and tokens (``_first_token``) that earlier tasks hold of its first conversation."""
+    end = F.struct("conv_id", (F.col("place") + 1).alias("turns"), (F.col("first_token") + F.size("token_ids")).alias("tokens"))
+    # One row a task, whatever the turns.
+    tasks = placed.groupBy("_task").agg(F.min_by(F.struct("conv_id"), "_row").alias("first"), F.max_by(end, "_row").alias("last")).orderBy("_task")
+    carried, conv, turns, tokens = [], object(), 0, 0
+    for task, first, last in tasks.collect():
+        if first["conv_id"] != conv:
+            turns, tokens = 0, 0
+        carried.append((task, turns, tokens))
+        if last["conv_id"] != first["conv_id"]:
+            turns, tokens = 0, 0
+        conv, turns, tokens = last["conv_id"], turns + last["turns"], tokens + last["tokens"]
+    return placed.sparkSession.createDataFrame(carried, "_task int, _place bigint, _first_token bigint")
 
 
 def read_back(turns: DataFrame, ranks: bytes) -> DataFrame:
@@ -156,7 +189,8 @@ def conversation_digests(read: DataFrame) -> DataFrame:
     """One row per conversation from :func:`read_back`: counts and digests of what its tokens say.
 
     ``turns_sha256`` covers role, newline, text, newline of every turn; ``loss_sha256`` the text under the loss
-    mask.  Turns stream through the hashes in order, so a conversation is never held whole.
+    mask.  Turns stream through the hashes in order, so a conversation is never held whole; a digest can't be shared out, so one
+    task hashes all of a conversation.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.llm.chat import END, TEXT, TURN, Vocabulary, conversation_digests, escape, format_turns, read_back, unescape
 
@@ -51,6 +52,7 @@ def test_conversations_read_back_from_their_tokens(spark, ranks):
         assert (out[conv].n_turns, out[conv].turns_sha256) == (len(own), sha(said))
         assert (out[conv].loss_chars, out[conv].loss_sha256) == (len(learned), sha(learned))
         assert out[conv].formatted_chars >= len(said)
+    assert turns.where("conv_id = 50").select(F.spark_partition_id()).distinct().count() > 2
     offset = 0
     for row in turns.where("conv_id = 50").orderBy("place").collect():
         assert row.first_token == offset
