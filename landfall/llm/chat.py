@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -88,37 +87,27 @@ def format_turns(conversations: DataFrame, ranks: bytes, learn_roles: tuple[str,
     are empty; null turns come first, ties are ordered by role and text, and repeated rows are
     repeated turns.  Rows with a null ``conv_id`` form one conversation.  The result is written to the checkpoint folder.
     """
-    names = ["conv_id", "turn", "role", "text"]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks)
-        for batch in batches:
-            pairs = zip(batch["role"].to_pylist(), batch["text"].to_pylist(), strict=True)
-            turns = [vocabulary.encode_turn(role, text, role in learn_roles) for role, text in pairs]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([hashlib.md5(t.encode()).digest() for t in batch["text"].to_pylist()], pa.binary()),
-                 pa.array([t[0] for t in turns], pa.list_(pa.int32())), pa.array([t[1] for t in turns], pa.list_(pa.bool_()))],
-                names=[*names[:3], "tie", "token_ids", "loss_mask"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Counts within the task; ``leads`` marks the task's first conversation, which an earlier task may have begun.
         task, row, leads = TaskContext.get().partitionId(), 0, True
-        conv, places, offset = object(), 0, 0
+        conv, places, offset, vocabulary = object(), 0, 0, _vocabulary(ranks)
         for batch in batches:
-            lengths = pc.list_value_length(batch["token_ids"]).to_pylist()
+            pairs = zip(batch["role"].to_pylist(), batch["text"].to_pylist(), strict=True)
+            turns = [vocabulary.encode_turn(role, text, role in learn_roles) for role, text in pairs]
             at, first, leading = [], [], []
-            for k, (now, length) in enumerate(zip(batch["conv_id"].to_pylist(), lengths, strict=True), row):
+            for k, (now, (ids, _)) in enumerate(zip(batch["conv_id"].to_pylist(), turns, strict=True), row):
                 if now != conv:
                     leads = k == 0
                     conv, places, offset = now, 0, 0
                 at.append(places)
                 first.append(offset)
                 leading.append(leads)
-                places, offset = places + 1, offset + length
+                places, offset = places + 1, offset + len(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch["conv_id"], pa.array(at, pa.int64()), batch["turn"], batch["role"], pa.array(first, pa.int64()),
-                 batch["token_ids"], batch["loss_mask"], pa.array([task] * len(at), pa.int32()),
-                 pa.array(range(row, row + len(at)), pa.int64()), pa.array(leading, pa.bool_())],
+                 pa.array([t[0] for t in turns], pa.list_(pa.int32())), pa.array([t[1] for t in turns], pa.list_(pa.bool_())),
+                 pa.array([task] * len(at), pa.int32()), pa.array(range(row, row + len(at)), pa.int64()), pa.array(leading, pa.bool_())],
                 names=["conv_id", "place", "turn", "role", "first_token", "token_ids", "loss_mask", "_task", "_row", "_leads"])
             row += len(at)
 
@@ -126,11 +115,10 @@ def format_turns(conversations: DataFrame, ranks: bytes, learn_roles: tuple[str,
     rows = conversations.select(
         F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"),
         F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
-    fields = "conv_id bigint, turn bigint, role string, tie binary, token_ids array<int>, loss_mask array<boolean>"
-    encoded = rows.mapInArrow(encode, fields)
     # Ranges of turns, so that a conversation which holds a third of all turns is spread over a third of the tasks.
     order = ["conv_id", "turn", "role", "tie", "_id"]
-    ranged = encoded.withColumn("_id", F.monotonically_increasing_id()).repartitionByRange(shuffle_partitions(encoded), *order)
+    marked = rows.withColumns({"tie": F.md5("text"), "_id": F.monotonically_increasing_id()})
+    ranged = marked.repartitionByRange(shuffle_partitions(rows), *order)
     placed = keep(ranged.sortWithinPartitions(*order).mapInArrow(place, f"{TOKENS}, _task int, _row bigint, _leads boolean"))
     before = F.broadcast(_begun_before(placed))
     begun = lambda name: F.when(F.col("_leads"), F.col(f"_{name}")).otherwise(0) + F.col(name)
