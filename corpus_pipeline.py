@@ -4,7 +4,7 @@ Each stage is a function of (spark, docs, folder): ``docs`` is what the stage be
 labels and benchmark items.  :func:`run` writes every stage's result as Parquet and reads it back, so a lost
 executor never repeats more than one stage.  All stages but the last return the columns of ``documents`` and :data:`ROW`,
 a key of each row that the first stage adds and the last one drops.  Stages decide by it, since a ``doc_id`` may be
-null or repeated.
+null or repeated.  Between the removal of shared lines and that of near-duplicates, documents also have :data:`WHOLE`.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from landfall.llm.toxicity import fit_toxicity
 #: The column that tells rows apart from the first stage to the last; ``documents`` can't have one of this name.
 ROW = "_corpus_row"
 
+#: The text of a document before it lost lines; null if it lost none.  Near copies can't be told by what is left of them.
+WHOLE = "_corpus_whole_text"
+
 
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique :data:`ROW` that rises with ``doc_id``, nulls first.
@@ -52,20 +55,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lines found in several documents stay only in the first; ``n_chars`` follows the text.
-
-    A document that would lose more than half of its lines stays whole: it is a copy of others rather than a text with some
-    boilerplate, and the scraps left of it would hide that from the search for near-duplicates, which comes next.
-    """
-    partly_shared = line_keep_bitmaps(by_row(docs)).where("2 * n_dropped <= n_lines")
-    cut = apply_bitmaps(packed(docs), partly_shared).select("document.*", "text")
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Lines found in several documents stay only in the first; ``n_chars`` follows the text, and :data:`WHOLE` keeps the old one."""
+    whole = packed(docs).withColumn(WHOLE, F.col("text"))
+    cut = apply_bitmaps(whole, line_keep_bitmaps(by_row(docs))).withColumn(WHOLE, F.when(F.col("n_dropped") > 0, F.col(WHOLE)))
+    return cut.select("document.*", "text", WHOLE).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns, WHOLE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that are nearly the same, the one with the smallest id stays."""
-    repeated = similar_components(by_row(docs)).where("component_id != doc_id").select(F.col("doc_id").alias(ROW))
-    return docs.join(repeated.hint("merge"), ROW, "left_anti").select(docs.columns)
+    """Of documents that were nearly the same before they lost shared lines, the one with the smallest id stays."""
+    texts = docs.select(F.col(ROW).alias("doc_id"), F.coalesce(WHOLE, "text").alias("text"))
+    repeated = similar_components(texts).where("component_id != doc_id").select(F.col("doc_id").alias(ROW))
+    kept = docs.drop(WHOLE)
+    return kept.join(repeated.hint("merge"), ROW, "left_anti").select(kept.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -52,6 +52,16 @@ def test_near_copies_of_many_lines_go_whole_and_leave_no_scraps(spark, scratch):
     assert found == {k: "\n".join(lines) for k, lines in texts.items()}
 
 
+def test_a_document_loses_all_shared_lines_even_if_they_are_most_of_it(spark, scratch):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghiklmnoprstuvw", k=rng.randint(3, 9))) for _ in range(900)]
+    line = lambda: " ".join(rng.choices(words, k=14))
+    shared, own, others = [line() for _ in range(6)], [line() for _ in range(4)], [line() for _ in range(4)]
+    write_corpus(spark, scratch, [(1, "\n".join(shared + own)), (2, "\n".join(shared + others))], [], [])
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert found == {k: (text, len(text)) for k, text in ((1, "\n".join(shared + own)), (2, "\n".join(others)))}
+
+
 def test_an_empty_corpus_stays_empty(spark, scratch):
     write_corpus(spark, scratch, [], [], [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
