@@ -327,6 +327,19 @@ def test_many_files_with_many_copies_keep_their_tasks(spark, scratch):
     assert read_parts(exact_names(spark), [Part(p, 40, stored, 2) for p in paths], TRIP_SCHEMA).rdd.getNumPartitions() >= 20
 
 
+def test_only_large_files_are_indexed_on_the_driver(spark, scratch, monkeypatch):
+    import landfall.sources.landed as landed
+    from landfall.schema import TRIP_SCHEMA
+    from landfall.session import exact_names
+
+    monkeypatch.setattr(landed, "WHOLE_ROWS", 5)
+    stored = tuple(f.dataType.simpleString() for f in TRIP_SCHEMA.fields)
+    parts = [landed.Part(write_trips(f"{scratch}/landing/b/f{n}.parquet", trip_rows(n, n)), 1, stored, n) for n in (4, 5, 6)]
+    rows = landed.read_parts(exact_names(spark), parts, TRIP_SCHEMA)
+    assert [f.rsplit("/", 1)[1] for f in rows.inputFiles()] == ["f6.parquet"]
+    assert rows.count() == 15
+
+
 def test_misfiled_files_are_found_under_every_day_in_their_name(spark):
     from landfall import misfiled_daily_files
 
