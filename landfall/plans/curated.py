@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime
-from collections import defaultdict
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.paths import literal_path
-from landfall.plans.files import FILES_PER_JOB
 from landfall.session import exact_names, keep
-from landfall.sources.direct import is_hidden, read_whole_objects
+from landfall.sources.direct import read_whole_objects
 from landfall.sources.footers import read_footers
+from landfall.sources.landed import WHOLE_ROWS
+
+#: Files that one task reads, unless the cluster has tasks to spare.
+FILES_PER_TASK = 1000
 
 _DOUBLES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge",
             "airport_fee"]
@@ -27,40 +30,33 @@ TRIP_DETAILS = T.StructType([
 
 
 def read_drifted(spark: SparkSession, objects: DataFrame, schema: T.StructType) -> list[DataFrame]:
-    """The rows of all readable Parquet files among ``objects`` (``uri``), as ``schema``, in frames of at most 20,000 files.
+    """The rows of all readable Parquet files among ``objects`` (``uri``), as ``schema``, in a frame or two for each layout that they have.
 
     A column is taken from the file's column of the same name, ignoring case, and cast; one that the file lacks is null.
+    Only layouts and the paths of large files come to the driver; tasks open all other files themselves.
     """
-    stored = lambda name: F.get(F.filter("columns", lambda c: F.lower(c.column_name) == F.lower(name)), F.lit(0))
-    layout = F.transform(F.array(*[F.lit(f.name) for f in schema.fields]), stored)
-    readable = keep(read_footers(objects.select("uri").distinct()).where("is_parquet").select("uri", layout.alias("layout")))
-    exact, frames, chunk = exact_names(spark), [], defaultdict(list)
-
-    def rows() -> DataFrame:
-        parts = []
-        for (stored, hidden), uris in chunk.items():
-            names = ", ".join(f"`{s[0]}` {s[1]}" for s in stored if s)
-            if hidden:
-                files = read_whole_objects(exact.createDataFrame([(u,) for u in uris], "uri string"), exact.createDataFrame([], names).schema, strict=True)
-            else:
-                files = exact.read.schema(names).parquet(*map(literal_path, uris))
-            parts.append(files.select(*[(F.col(f"`{s[0]}`") if s else F.lit(None)).cast(f.dataType).alias(f.name)
-                                        for f, s in zip(schema.fields, stored, strict=True)]))
-        chunk.clear()
-        whole = parts[0]
-        for part in parts[1:]:
-            whole = whole.union(part)
-        return whole
+    def stored(name: str) -> Column:
+        found = F.get(F.filter("columns", lambda c: F.lower(c.column_name) == F.lower(F.lit(name))), F.lit(0))
+        return F.when(found.isNotNull(), F.array(found.column_name, found.data_type))
 
-    count = 0
-    for r in readable.toLocalIterator():
-        stored = tuple(c and (c["column_name"], c["data_type"]) for c in r["layout"])
-        if any(stored):
-            chunk[stored, is_hidden(r["uri"])].append(r["uri"])
-            count += 1
-            if count % FILES_PER_JOB == 0:
-                frames.append(rows())
-    return frames + ([rows()] if chunk else [])
+    layout = F.to_json(F.array(*[stored(f.name) for f in schema.fields]))
+    whole = (F.col("num_rows") <= WHOLE_ROWS) | F.element_at(F.split("uri", "/"), -1).rlike("^[_.]")
+    readable = keep(read_footers(objects.select("uri").distinct()).where("is_parquet").select("uri", whole.alias("whole"), layout.alias("layout")))
+    exact, frames = exact_names(spark), []
+    for found in readable.groupBy("layout", "whole").count().collect():
+        columns = json.loads(found["layout"])
+        if not any(columns):
+            continue
+        names = ", ".join(f"`{c[0]}` {c[1]}" for c in columns if c)
+        uris = readable.where((F.col("layout") == found["layout"]) & (F.col("whole") == found["whole"])).select("uri")
+        if found["whole"]:
+            tasks = max(min(found["count"], 4 * spark.sparkContext.defaultParallelism), found["count"] // FILES_PER_TASK)
+            files = read_whole_objects(uris.repartition(tasks), exact.createDataFrame([], names).schema, strict=True)
+        else:
+            files = exact.read.schema(names).parquet(*[literal_path(r["uri"]) for r in uris.toLocalIterator()])
+        frames.append(files.select(*[(F.col(f"`{c[0]}`") if c else F.lit(None)).cast(f.dataType).alias(f.name)
+                                     for f, c in zip(schema.fields, columns, strict=True)]))
+    return frames
 
 
 def curate_trips(spark: SparkSession, objects: DataFrame, first: datetime.date, last: datetime.date, trips: str, quarantine: str) -> None:
